@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemline.operators.compare import diff
-from gemline.plans import catalog, checks, feeds, questions
+from gemline.plans import catalog, checks, feeds, incremental, questions
 from gemline.plans.warehouse import Warehouse
 from gemline.sinks.datasets import SchemaMismatch, append_dataset, write_dataset
 from gemline.sinks.tables import publish_view, save_table
@@ -185,6 +185,18 @@ def append_dataset_report(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.createDataFrame(rows, "attempt string, accepted boolean, rows_after bigint")
 
 
+def incremental_feed_load(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Loads feed files not loaded before; a second run finds nothing new.
+
+    Returns the load log: one row per loaded file with its row count.
+    """
+    wh = _wh(spark, landing_root)
+    lines = wh.landing.feed_lines()
+    dataset, log = wh.path("incremental/batched_orders"), wh.path("incremental/load_log")
+    incremental.load_new_files(lines, dataset, log)
+    return incremental.load_new_files(lines, dataset, log).select("ingest_file_name", "rows")
+
+
 # Quality and reconciliation ---------------------------------------------
 
 

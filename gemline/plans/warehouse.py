@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gemline.plans import feeds, tables
 from gemline.plans.catalog import scan_xml
+from gemline.schemas import LINE_ITEMS, ORDERS
 from gemline.session import new_run_folder, safe_name, use_utc
 from gemline.sinks.datasets import write_dataset
 from gemline.sinks.tables import ensure_database, save_table
@@ -84,7 +85,7 @@ class Warehouse:
         return False
 
     def _table_or_none(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # Raw dataset -------------------------------------------------------
 
@@ -112,13 +113,13 @@ class Warehouse:
         if self._need("orders", rebuild) or not self._table_or_none("orders"):
             df = tables.build_orders(self.batched_orders()).withColumn("load_id", F.lit(BATCH_LOAD))
             self._save("orders", df, ["submitted_yyyy_mm", "load_id"])
-        return read_table(self.spark, self.table("orders"))
+        return read_table(self.spark, self.table("orders")).select(*ORDERS.fieldNames())
 
     def line_items(self, rebuild: bool = False) -> DataFrame:
         if self._need("line_items", rebuild) or not self._table_or_none("line_items"):
             df = tables.build_line_items(self.batched_orders()).withColumn("load_id", F.lit(BATCH_LOAD))
             self._save("line_items", df, ["load_id"])
-        return read_table(self.spark, self.table("line_items"))
+        return read_table(self.spark, self.table("line_items")).select(*LINE_ITEMS.fieldNames())
 
     def scanned_products(self) -> DataFrame:
         """Every catalogue element, typed (not stored; one cheap pass)."""

@@ -1,0 +1,30 @@
+"""Every job with reference SQL must give the same multiset of rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from gemline import jobs
+from gemline.plans.expected_sql import BY_QUERY
+from tests.compare import diff_counts, duck
+
+BATCH_JOBS = sorted(name for name in BY_QUERY if hasattr(jobs, name))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_matches_reference_sql(spark, sf_medium, name):
+    _check(spark, sf_medium, name)
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
+
+
+def _check(spark, landing, name):
+    result = getattr(jobs, name)(spark, landing)
+    expected = duck(landing).execute(BY_QUERY[name])
+    expected_cols = [d[0] for d in expected.description]
+    assert result.columns == expected_cols
+    problems = diff_counts(result.collect(), expected.fetchall())
+    assert not problems, problems
