@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gemline.session import shared_root
+
 
 def rank_desc(df: DataFrame, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds ``out`` = 1 + the number of rows with a strictly greater ``value``.
 
     Rows with a NULL value get a NULL rank. A plain ``rank()`` window with no
-    partition key moves every row into one task; instead rows are
-    range-partitioned by value (equal values land in one partition), ranked
-    within each partition, and shifted by the row count of all partitions
-    holding greater values. Only one row per partition meets in one task.
+    partition key moves every row into one task. Instead rows are
+    range-partitioned by value, descending with NULLs last, so equal values
+    share a partition, and ranked within each partition. Each rank is then
+    shifted by the row count of all partitions that hold greater values; only
+    one count per partition meets in one task. The partitioned rows are
+    checkpointed once, so the input is computed a single time.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranked = df.filter(F.col(value).isNotNull())
-    ranked = ranked.repartitionByRange(n, F.col(value).desc()).withColumn("_part", F.spark_partition_id())
-    ranked = ranked.withColumn("_local", F.rank().over(Window.partitionBy("_part").orderBy(F.col(value).desc())))
-    sizes = ranked.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    ranked = ranked.join(F.broadcast(offsets), "_part").withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("int")
-    )
-    nulls = df.filter(F.col(value).isNull()).withColumn(out, F.lit(None).cast("int"))
-    return ranked.drop("_part", "_local", "_offset").unionByName(nulls)
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    order = F.col(value).desc_nulls_last()
+    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    local = F.when(F.col(value).isNotNull(), F.rank().over(Window.partitionBy("_part").orderBy(order)))
+    ranked = ranged.withColumn("_local", local).checkpoint(eager=True)
+    sizes = ranked.groupBy("_part").agg(F.count(value).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = ranked.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], out: str = "rank") -> DataFrame:

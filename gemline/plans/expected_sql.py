@@ -323,6 +323,174 @@ FROM (SELECT f.file_path, s.order_id, s.submitted_at, f.arrived_at FROM good_fil
 WHERE submitted_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(submitted_at) > 86400000000""")
 
 
+
+def _count_if(cond: str) -> str:
+    return f"CAST(count(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT)"
+
+
+_LENGTHS = {
+    "submitted_at": (10,), "order_id": (36,), "customer_id": (36,), "sales_rep_id": (36,),
+    "sales_rep_ssn": (9, 11), "sales_rep_state": (2,), "sales_rep_zip": (5,), "shipping_address_zip": (5,), "product_id": (36,),
+}
+_FOLDERS = {2017: "2017.txt/", 2018: "2018.csv/", 2019: "2019.csv/"}
+_RULES = (
+    [("padding", f, "0", _count_if(f"{f} <> trim({f}, ' ')")) for f in FEED_FIELDS]
+    + [("empty", f, "0", _count_if(f"{f} = ''")) for f in FEED_FIELDS]
+    + [("null_token", f, "0", _count_if(f"{f} = 'null'")) for f in FEED_FIELDS]
+    + [("length", f, "0", _count_if(f"length({f}) NOT IN ({', '.join(map(str, ns))})")) for f, ns in _LENGTHS.items()]
+    + [
+        ("source_file", str(y), "0", _count_if(f"year(({_epoch('submitted_at')})) = {y} AND NOT contains(ingest_file_name, '{d}')"))
+        for y, d in _FOLDERS.items()
+    ]
+)
+VALIDATE_RAW_DATASET = _with(
+    """SELECT "check", subject, expected, observed, CASE WHEN observed = expected THEN 'passed' ELSE 'failed' END AS status FROM ("""
+    + " UNION ALL ".join(
+        f"""SELECT '{c}' AS "check", '{sub}' AS subject, CAST({e} AS BIGINT) AS expected, {o} AS observed FROM raw"""
+        for c, sub, e, o in _RULES
+    )
+    + ")"
+)
+
+BUILT_TABLE_CHECKS = _with("""
+SELECT "check", subject, expected, observed, CASE WHEN observed = expected THEN 'passed' ELSE 'failed' END AS status FROM (
+  SELECT 'not_null' AS "check", 'orders.submitted_at' AS subject, CAST(0 AS BIGINT) AS expected, CAST(count(*) FILTER (WHERE submitted_at IS NULL) AS BIGINT) AS observed FROM batch_orders
+  UNION ALL SELECT 'not_null', 'orders.shipping_address_zip', 0, count(*) FILTER (WHERE shipping_address_zip IS NULL) FROM batch_orders
+  UNION ALL SELECT 'months', 'orders', 36, count(DISTINCT submitted_yyyy_mm) FROM batch_orders
+  UNION ALL SELECT 'not_null', 'sales_reps.sales_rep_ssn', 0, count(*) FILTER (WHERE sales_rep_ssn IS NULL) FROM reps
+  UNION ALL SELECT 'not_null', 'sales_reps.sales_rep_zip', 0, count(*) FILTER (WHERE sales_rep_zip IS NULL) FROM reps
+  UNION ALL SELECT 'flagged_reps', 'sales_reps', (SELECT count(DISTINCT sales_rep_id) FROM raw WHERE contains(sales_rep_ssn, '-')),
+    count(DISTINCT sales_rep_id) FILTER (WHERE _error_ssn_format) FROM reps
+  UNION ALL SELECT 'not_null', 'line_items.product_quantity', 0, count(*) FILTER (WHERE product_quantity IS NULL) FROM batch_items
+  UNION ALL SELECT 'not_null', 'line_items.product_sold_price', 0, count(*) FILTER (WHERE product_sold_price IS NULL) FROM batch_items
+  UNION ALL SELECT 'row_count', 'line_items', (SELECT count(*) FROM raw), count(*) FROM batch_items)""")
+
+PRODUCT_TABLE_CHECKS = _with("""
+SELECT "check", subject, expected, observed,
+  CASE WHEN observed IS NOT NULL AND observed = expected THEN 'passed' ELSE 'failed' END AS status FROM (
+  SELECT 'row_count' AS "check", 'products' AS subject, CAST((SELECT count(*) FROM scanned WHERE price IS NOT NULL) AS DOUBLE) AS expected,
+    CAST(count(*) AS DOUBLE) AS observed FROM products
+  UNION ALL SELECT 'min', 'color_adj', 1.0, min(color_adj) FROM products
+  UNION ALL SELECT 'max', 'color_adj', 1.1, max(color_adj) FROM products
+  UNION ALL SELECT 'min', 'size_adj', 0.9, min(size_adj) FROM products
+  UNION ALL SELECT 'max', 'size_adj', 1.0, max(size_adj) FROM products)""")
+
+_HEADER = "(line_no = 1 AND (contains(file_path, '/2018.csv/') OR contains(file_path, '/2019.csv/')))"
+_BATCH_FILE = "(contains(file_path, '/2017.txt/') OR contains(file_path, '/2018.csv/') OR contains(file_path, '/2019.csv/'))"
+
+RAW_TO_TABLE_COUNTS = _with(f"""
+SELECT "check", expected, observed, CASE WHEN observed = expected THEN 'passed' ELSE 'failed' END AS status FROM (
+  SELECT 'feed_lines' AS "check",
+    CAST((SELECT count(*) FROM feed_lines WHERE {_BATCH_FILE} AND trim(value, ' ') <> '' AND NOT {_HEADER}) AS BIGINT) AS expected,
+    CAST((SELECT count(*) FROM raw) AS BIGINT) AS observed
+  UNION ALL SELECT 'line_items', (SELECT count(*) FROM raw), (SELECT count(*) FROM batch_items)
+  UNION ALL SELECT 'order_ids', (SELECT count(DISTINCT order_id) FROM raw), (SELECT count(DISTINCT order_id) FROM batch_orders)
+  UNION ALL SELECT 'rep_ids', (SELECT count(DISTINCT sales_rep_id) FROM raw), (SELECT count(DISTINCT sales_rep_id) FROM reps)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM scanned WHERE price IS NOT NULL), (SELECT count(*) FROM products))""")
+
+_REASONS = f"""list_filter([
+    CASE WHEN submitted_at IS NOT NULL AND NOT regexp_full_match(submitted_at, '{INT_RE}') THEN 'bad_epoch' END,
+    CASE WHEN order_id IS NULL OR length(order_id) <> 36 OR customer_id IS NULL OR length(customer_id) <> 36
+      OR sales_rep_id IS NULL OR length(sales_rep_id) <> 36 OR product_id IS NULL OR length(product_id) <> 36 THEN 'bad_id' END,
+    CASE WHEN product_sold_price IS NOT NULL AND ({_cents('product_sold_price')}) IS NULL THEN 'bad_price' END,
+    CASE WHEN product_quantity IS NOT NULL AND NOT regexp_full_match(product_quantity, '{INT_RE}') THEN 'bad_quantity' END,
+    CASE WHEN (sales_rep_zip IS NOT NULL AND NOT regexp_full_match(sales_rep_zip, '[0-9]{{5}}'))
+      OR (shipping_address_zip IS NOT NULL AND NOT regexp_full_match(shipping_address_zip, '[0-9]{{5}}')) THEN 'bad_zip' END
+  ], lambda x: x IS NOT NULL)"""
+
+REJECTED_FEED_ROWS = _with(f"SELECT * FROM (SELECT {_FIELDS}, ingest_file_name, {_REASONS} AS reasons FROM raw) WHERE len(reasons) > 0")
+
+FEED_FILE_LOAD_REPORT = _with(f"""
+SELECT l.file_path, l.lines, CAST(coalesce(r.loaded, 0) AS BIGINT) AS loaded, CAST(coalesce(b.rejected, 0) AS BIGINT) AS rejected,
+  CAST(coalesce(r.orders, 0) AS BIGINT) AS orders
+FROM (SELECT file_path, CAST(count(*) AS BIGINT) AS lines FROM feed_lines WHERE {_BATCH_FILE} GROUP BY 1) l
+LEFT JOIN (SELECT ingest_file_name AS file_path, count(*) AS loaded, count(DISTINCT order_id) AS orders FROM raw GROUP BY 1) r USING (file_path)
+LEFT JOIN (SELECT ingest_file_name AS file_path, count(*) AS rejected FROM raw WHERE len({_REASONS}) > 0 GROUP BY 1) b USING (file_path)""")
+
+REP_HISTORY = _with(f"""
+SELECT sales_rep_id, sales_rep_ssn, sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
+  sales_rep_state, sales_rep_zip, valid_from,
+  lead(valid_from) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM (
+  SELECT sales_rep_id, {_long("replace(sales_rep_ssn, '-', '')")} AS sales_rep_ssn, sales_rep_first_name, sales_rep_last_name,
+    sales_rep_address, sales_rep_city, sales_rep_state, {_int('sales_rep_zip')} AS sales_rep_zip, min({_epoch('submitted_at')}) AS valid_from
+  FROM raw WHERE sales_rep_id IS NOT NULL AND ({_epoch('submitted_at')}) IS NOT NULL
+  GROUP BY ALL)
+WINDOW w AS (PARTITION BY sales_rep_id ORDER BY valid_from, sales_rep_ssn NULLS FIRST, sales_rep_first_name NULLS FIRST,
+  sales_rep_last_name NULLS FIRST, sales_rep_address NULLS FIRST, sales_rep_city NULLS FIRST, sales_rep_state NULLS FIRST,
+  sales_rep_zip NULLS FIRST)""")
+
+PRODUCT_LINE_ITEMS = _with("""
+SELECT li.order_id, li.product_id, li.product_quantity, li.product_sold_price, p.color, p.model_name, p.model_number,
+  CAST(p.base_price AS DECIMAL(10,2)) AS base_price, CAST(p.color_adj AS DECIMAL(10,1)) AS color_adj,
+  CAST(p.size_adj AS DECIMAL(10,2)) AS size_adj, CAST(p.price AS DECIMAL(10,2)) AS price, p.size
+FROM batch_items li JOIN products p ON li.product_id = p.product_id""")
+
+BATCH_SALES_STAR = _with("""
+SELECT li.order_id, li.product_id, li.product_quantity, li.product_sold_price, o.submitted_at, o.submitted_yyyy_mm,
+  o.customer_id, o.sales_rep_id, o.shipping_address_state, r.sales_rep_first_name, r.sales_rep_last_name,
+  r._error_ssn_format, p.color, p.size, p.price
+FROM batch_items li JOIN batch_orders o ON li.order_id = o.order_id
+JOIN reps r ON o.sales_rep_id = r.sales_rep_id JOIN products p ON li.product_id = p.product_id""")
+
+TOP_REP_BY_PROFIT = _with("""
+SELECT sales_rep_id, name.sales_rep_first_name, name.sales_rep_last_name, total_profit, CAST(1 AS INTEGER) AS rank FROM (
+  SELECT sales_rep_id, min({'sales_rep_first_name': sales_rep_first_name, 'sales_rep_last_name': sales_rep_last_name}) AS name,
+    CAST(sum(profit) AS DECIMAL(18,2)) AS total_profit
+  FROM star GROUP BY 1)
+ORDER BY total_profit DESC NULLS LAST, sales_rep_id NULLS LAST LIMIT 1""")
+
+BAD_ORDER_FILES = _with(f"""
+SELECT file_path, arrived_at, reason FROM (
+  SELECT file_path, arrived_at,
+    CASE WHEN NOT (json_valid(body) AND json_type(body) = 'OBJECT') THEN 'invalid_json'
+         WHEN json_extract_string(body, '$.orderId') IS NULL THEN 'no_order_id'
+         WHEN ({_iso("json_extract_string(body, '$.submittedAt')")}) IS NULL THEN 'bad_submitted_at'
+         WHEN json_extract_string(body, '$.customerID') IS NULL OR json_extract_string(body, '$.salesRepId') IS NULL
+           OR json_type(body, '$.shippingAddress') IS NULL OR json_type(body, '$.shippingAddress') = 'NULL' THEN 'missing_field'
+         WHEN json_type(body, '$.products') IS DISTINCT FROM 'ARRAY' OR json_array_length(body, '$.products') = 0 THEN 'no_products'
+    END AS reason
+  FROM files)
+WHERE reason IS NOT NULL""")
+
+SALE_PRICE_QUARTILES = _with("""
+SELECT color, CAST(count(product_sold_price) AS BIGINT) AS lines,
+  max(CASE WHEN rn = greatest(ceil(0.25 * n), 1) THEN product_sold_price END) AS p25,
+  max(CASE WHEN rn = greatest(ceil(0.5 * n), 1) THEN product_sold_price END) AS p50,
+  max(CASE WHEN rn = greatest(ceil(0.75 * n), 1) THEN product_sold_price END) AS p75
+FROM (SELECT color, product_sold_price,
+        row_number() OVER (PARTITION BY color ORDER BY product_sold_price) AS rn,
+        count(product_sold_price) OVER (PARTITION BY color) AS n
+      FROM star)
+GROUP BY 1""")
+
+MERGED_ORDERS_WITHOUT_LOAD_TIME = _with("""
+SELECT * FROM (
+  SELECT submitted_at, submitted_yyyy_mm, order_id, customer_id, sales_rep_id, shipping_address_attention, shipping_address_address,
+    shipping_address_city, shipping_address_state, shipping_address_zip FROM batch_orders
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM stream_orders WHERE order_id IS NOT NULL))
+UNION ALL
+SELECT submitted_at, strftime(submitted_at, '%Y-%m'), order_id, customer_id, sales_rep_id, shipping_address_attention,
+  shipping_address_address, shipping_address_city, shipping_address_state, shipping_address_zip
+FROM (SELECT s.*, row_number() OVER (PARTITION BY s.order_id ORDER BY f.arrived_at DESC, s.file_path DESC) AS rn
+      FROM stream_orders s JOIN files f USING (file_path) WHERE s.order_id IS NOT NULL)
+WHERE rn = 1""")
+
+MERGED_LINE_ITEMS_WITHOUT_LOAD_TIME = _with(
+    """
+SELECT order_id, product_id, product_quantity, product_sold_price FROM batch_items
+WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM winners)
+UNION ALL
+SELECT i.order_id, i.product_id, i.product_quantity, i.product_sold_price FROM stream_items i JOIN winners w USING (file_path)""",
+    """,
+winners AS (
+  SELECT order_id, file_path FROM (
+    SELECT s.order_id, s.file_path, row_number() OVER (PARTITION BY s.order_id ORDER BY f.arrived_at DESC, s.file_path DESC) AS rn
+    FROM stream_orders s JOIN files f USING (file_path) WHERE s.order_id IS NOT NULL)
+  WHERE rn = 1)""",
+)
+
+
 BY_QUERY: dict[str, str] = {
     "scan_fixed_width": SCAN_FIXED_WIDTH,
     "scan_tsv": SCAN_TSV,
@@ -353,4 +521,16 @@ BY_QUERY: dict[str, str] = {
     "stream_orders_by_state": STREAM_ORDERS_PER_STATE,
     "stream_daily_sales": STREAM_DAILY_SALES,
     "late_stream_orders": LATE_STREAM_FILES,
+    "validate_batched_orders": VALIDATE_RAW_DATASET,
+    "validate_built_tables": BUILT_TABLE_CHECKS,
+    "validate_products": PRODUCT_TABLE_CHECKS,
+    "reconcile_counts": RAW_TO_TABLE_COUNTS,
+    "reject_bad_feed_rows": REJECTED_FEED_ROWS,
+    "feed_load_report": FEED_FILE_LOAD_REPORT,
+    "sales_rep_history": REP_HISTORY,
+    "build_product_line_items": PRODUCT_LINE_ITEMS,
+    "build_sales_star": BATCH_SALES_STAR,
+    "top_rep_by_profit": TOP_REP_BY_PROFIT,
+    "stream_bad_records": BAD_ORDER_FILES,
+    "approx_sale_price_quantiles": SALE_PRICE_QUARTILES,
 }
