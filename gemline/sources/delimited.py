@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemline.functions.text import clean_string, is_blank
+from gemline.operators.spread import spread
 from gemline.schemas import FEED_FIELDS
 
 
 def _data_lines(lines: DataFrame, value: str, header_lines: int) -> DataFrame:
     """Drops each file's header lines and blank lines."""
-    return lines.filter((F.col("line_no") > header_lines) & ~is_blank(value))
+    return spread(lines.filter((F.col("line_no") > header_lines) & ~is_blank(value)))
 
 
 def read_tsv(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemline.functions.text import clean_string, is_blank
+from gemline.operators.spread import spread
 from gemline.schemas import FIXED_WIDTH_LAYOUT, fixed_width_positions
 
 
@@ -27,4 +28,4 @@ def read_fixed_width(
         clean_string(F.substring(F.col(value), start, width)).alias(name)
         for name, (start, width) in positions.items()
     ]
-    return lines.filter(~is_blank(value)).select(*fields, *keep)
+    return spread(lines.filter(~is_blank(value))).select(*fields, *keep)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gemline.operators.spread import spread
 from gemline.schemas import ORDER_JSON
 
 
@@ -32,7 +33,7 @@ def read_order_events(events: DataFrame) -> DataFrame:
 
     A file listed twice is one file; its rows are copies, so one is kept.
     """
-    files = events.select("file_path", "body").dropDuplicates(["file_path"])
+    files = spread(events.select("file_path", "body")).dropDuplicates(["file_path"])
     return parse_orders(files).select("file_path", *[f.name for f in ORDER_JSON.fields])
 
 

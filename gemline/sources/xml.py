@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gemline.operators.spread import spread
 from gemline.schemas import PRODUCT_XML
 
 
@@ -17,7 +18,7 @@ def read_product_elements(elements: DataFrame, xml: str = "xml", schema: T.Struc
     around values is dropped by the XML reader.
     """
     x = F.from_xml(F.col(xml), schema, {"rowTag": "product", "ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"})
-    return elements.select(
+    return spread(elements).select(
         x["_product_id"].alias("product_id"),
         x["color"].alias("color"),
         x["model_name"].alias("model_name"),
