@@ -1,4 +1,4 @@
-"""Dimension joins whose strategy depends on a checked size."""
+"""Dimension joins whose strategy depends on checked sizes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task. Sales reps
-# and catalogue products stay far below it; a bigger side falls back to a
-# shuffled join, where adaptive execution splits skewed partitions.
+# and catalogue products stay far below it at the sizes seen so far.
 BROADCAST_ROW_LIMIT = 2_000_000
+# A fact key holding at least this share of the fact's rows counts as hot.
+HOT_SHARE = 0.01
+
+
+def fits(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -17,9 +23,49 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     The count is an action; call this on stored dimension tables, where it
     is answered from file metadata.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df, limit) else df
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows of ``fact``.
+
+    Exact: the per-key counts combine map-side before they shuffle, and at
+    most ``1 / share`` keys can qualify, so the list is small.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    threshold = max(1, int(total * share))
+    return [r[0] for r in counts.filter(F.col("_n") >= threshold).select(key).collect()]
+
+
+def skew_split_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    share: float = HOT_SHARE,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Joins a large dimension, keeping hot fact keys out of the shuffle.
+
+    Rows of hot keys join the few matching dimension rows by broadcast; all
+    other rows take a shuffled join, where no key is large any more. No row
+    is dropped: the two parts are disjoint and cover the fact.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_split_join supports inner and left joins")
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_dim = dim.filter(is_hot)
+    if not fits(hot_dim, limit):
+        return fact.join(dim, key, how)
+    hot_part = fact.filter(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_part = fact.filter(~is_hot | F.col(key).isNull()).join(dim.filter(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
 
 
 def join_dimension(
@@ -27,8 +73,10 @@ def join_dimension(
 ) -> DataFrame:
     """Equi-join of a fact to a dimension on a shared column name.
 
-    A hot key on the fact side (one rep with a tenth of all lines) would
-    overload one task of a shuffled join, so small dimensions are broadcast
-    and the fact side is never shuffled.
+    A dimension of at most ``limit`` rows is broadcast, so the fact side is
+    never shuffled and a hot key (one rep with a tenth of all lines) costs
+    nothing extra. A larger dimension is joined with :func:`skew_split_join`.
     """
-    return fact.join(small_side(dim, limit), key, how)
+    if fits(dim, limit):
+        return fact.join(F.broadcast(dim), key, how)
+    return skew_split_join(fact, dim, key, how, limit=limit)

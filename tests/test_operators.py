@@ -98,3 +98,19 @@ def test_empty_table_rules(spark):
     empty = spark.createDataFrame([], "p string")
     report = Q.evaluate(empty, Q.padded(["p"]) + [Q.row_count("t", 0)]).collect()
     assert {r["status"] for r in report} == {"passed"}
+
+
+def test_skew_split_join_equals_plain_join_with_a_hot_key(spark):
+    from gemline.operators.joins import hot_keys, join_dimension, skew_split_join
+
+    rnd = random.Random(3)
+    fact_rows = [(("hot" if rnd.random() < 0.34 else f"k{rnd.randrange(50)}") if rnd.random() > 0.02 else None, i) for i in range(3000)]
+    fact = spark.createDataFrame(fact_rows, "k string, i int")
+    dim = spark.createDataFrame([("hot", "H"), ("hot", "H2")] + [(f"k{j}", f"v{j}") for j in range(0, 50, 2)], "k string, v string")
+    assert "hot" in hot_keys(fact, "k", 0.2)
+    for how in ("inner", "left"):
+        expected = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
+        got = sorted(map(tuple, skew_split_join(fact, dim, "k", how, share=0.2).collect()), key=repr)
+        assert got == expected
+    forced = sorted(map(tuple, join_dimension(fact, dim, "k", limit=1).collect()), key=repr)
+    assert forced == sorted(map(tuple, fact.join(dim, "k").collect()), key=repr)
