@@ -218,7 +218,7 @@ def validate_products(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, landing_root: str) -> DataFrame:
-    """All raw-dataset rules in one pass behind a schema check, with a verdict."""
+    """All raw-dataset rules in one pass behind a schema check, with an overall result."""
     return checks.quality_report(_wh(spark, landing_root).batched_orders())
 
 

@@ -1,4 +1,4 @@
-"""Reference answers in DuckDB SQL, written straight from the table rules.
+"""Expected answers in DuckDB SQL, written straight from the table rules.
 
 Each constant is one SQL statement over the landing tables registered as
 views (``feed_lines``, ``order_events``, ``catalog_xml``). The tests run them

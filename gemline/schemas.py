@@ -1,4 +1,4 @@
-"""Table contracts shared by the batch jobs, the stream and the checks.
+"""Table schemas shared by the batch jobs, the stream and the checks.
 
 Every stored table has a fixed schema here. Raw feed fields stay strings until
 the table builds type them, so a bad value is kept and reported instead of

@@ -1,4 +1,4 @@
-"""Every job with reference SQL must give the same multiset of rows."""
+"""Every job with expected-answer SQL must give the same multiset of rows."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ BATCH_JOBS = sorted(name for name in BY_QUERY if hasattr(jobs, name))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_reference_sql(spark, sf_medium, name):
+def test_job_matches_expected_sql(spark, sf_medium, name):
     _check(spark, sf_medium, name)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 

@@ -90,8 +90,8 @@ def test_rules_catch_planted_defects_and_skip_after_failed_prerequisite(spark):
     clean = spark.createDataFrame([("a", "xxxxx", "ok")], "p string, z string, t string")
     ok = Q.evaluate(clean, Q.padded(["p"]) + Q.lengths_in({"z": (5,)}))
     assert {r["status"] for r in ok.collect()} == {"passed"}
-    verdict = Q.summary(Q.evaluate(df, rules)).first()
-    assert verdict["status"] == "failed"
+    overall = Q.summary(Q.evaluate(df, rules)).first()
+    assert overall["status"] == "failed"
 
 
 def test_empty_table_rules(spark):
