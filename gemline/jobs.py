@@ -375,3 +375,18 @@ def orphan_line_items(spark: SparkSession, landing_root: str) -> DataFrame:
         wh.line_items_after_stream(), wh.orders_after_stream(), wh.scanned_products(), wh.products()
     )
 
+
+
+def rep_monthly_profit(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Orders, units, revenue and profit per rep and month."""
+    return questions.rep_monthly_profit(_wh(spark, landing_root).star_after_stream())
+
+
+def repeat_customers(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Customers who ordered in more than one month."""
+    return questions.repeat_customers(_wh(spark, landing_root).orders_after_stream())
+
+
+def stream_arrival_lag(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Landed order files per arrival day with their delay after submission."""
+    return catalog.stream_arrival_lag(_wh(spark, landing_root).landing.order_events())

@@ -114,3 +114,22 @@ def stream_bad_records(order_events: DataFrame) -> DataFrame:
     """Landed order files with a problem, one row per file, first reason."""
     files = landed_files(order_events).select("file_path", "arrived_at", stream_problem().alias("reason"))
     return files.filter(F.col("reason").isNotNull())
+
+
+def stream_arrival_lag(order_events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC arrival day: landed files, and how long after submission they landed.
+
+    ``late_files`` counts files that landed more than a day after submission;
+    the median and 90th percentile delays, in minutes, come from a mergeable
+    quantile sketch per day. Files whose submission time is unreadable count
+    in ``files`` only.
+    """
+    parsed = parse_orders(landed_files(order_events).select("file_path", "arrived_at", "body"))
+    delay_min = (F.unix_micros("arrived_at") - F.unix_micros(parse_iso_timestamp("submittedAt"))) / F.lit(60_000_000)
+    rows = parsed.select(F.to_date("arrived_at").alias("day"), delay_min.alias("delay_minutes"))
+    q = F.percentile_approx("delay_minutes", [0.5, 0.9], accuracy)
+    return rows.groupBy("day").agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("delay_minutes") > 24 * 60).cast("bigint").alias("late_files"),
+        q.alias("q"),
+    ).select("day", "files", "late_files", F.get("q", 0).alias("p50_delay_minutes"), F.get("q", 1).alias("p90_delay_minutes"))

@@ -491,6 +491,19 @@ winners AS (
 )
 
 
+REP_MONTHLY_PROFIT = _with("""
+SELECT sales_rep_id, submitted_yyyy_mm, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+  CAST(sum(product_quantity) AS BIGINT) AS units, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue,
+  CAST(sum(profit) AS DECIMAL(18,2)) AS profit
+FROM star GROUP BY 1, 2""")
+
+REPEAT_CUSTOMERS = _with("""
+SELECT customer_id, CAST(count(DISTINCT submitted_yyyy_mm) AS BIGINT) AS months, min(submitted_yyyy_mm) AS first_month,
+  max(submitted_yyyy_mm) AS last_month, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM orders_all WHERE customer_id IS NOT NULL AND submitted_yyyy_mm IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT submitted_yyyy_mm) > 1""")
+
+
 BY_QUERY: dict[str, str] = {
     "scan_fixed_width": SCAN_FIXED_WIDTH,
     "scan_tsv": SCAN_TSV,
@@ -533,4 +546,6 @@ BY_QUERY: dict[str, str] = {
     "top_rep_by_profit": TOP_REP_BY_PROFIT,
     "stream_bad_records": BAD_ORDER_FILES,
     "approx_sale_price_quantiles": SALE_PRICE_QUARTILES,
+    "rep_monthly_profit": REP_MONTHLY_PROFIT,
+    "repeat_customers": REPEAT_CUSTOMERS,
 }

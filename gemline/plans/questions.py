@@ -262,3 +262,26 @@ def orphan_line_items(line_items: DataFrame, orders: DataFrame, scanned: DataFra
         .when(F.col("_p").isNull(), F.lit("unpriced_product"))
     )
     return li.select("order_id", "product_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def rep_monthly_profit(star: DataFrame) -> DataFrame:
+    """Per rep and submission month: distinct orders, units, revenue and profit."""
+    s = with_profit(star)
+    return s.groupBy("sales_rep_id", "submitted_yyyy_mm").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("product_quantity").cast("bigint").alias("units"),
+        sum_amount("amount").alias("revenue"),
+        sum_amount("profit").alias("profit"),
+    )
+
+
+def repeat_customers(orders: DataFrame) -> DataFrame:
+    """Customers with orders in more than one submission month."""
+    rows = orders.filter(F.col("customer_id").isNotNull() & F.col("submitted_yyyy_mm").isNotNull())
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count_distinct("submitted_yyyy_mm").alias("months"),
+        F.min("submitted_yyyy_mm").alias("first_month"),
+        F.max("submitted_yyyy_mm").alias("last_month"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return per_customer.filter(F.col("months") > 1)

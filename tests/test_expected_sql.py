@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from gemline import jobs
@@ -28,3 +31,32 @@ def _check(spark, landing, name):
     assert result.columns == expected_cols
     problems = diff_counts(result.collect(), expected.fetchall())
     assert not problems, problems
+
+
+def test_arrival_lag_against_brute_force(spark, sf_medium):
+    rows = duck(sf_medium).execute(
+        "SELECT file_path, any_value(arrived_at AT TIME ZONE 'UTC'), any_value(body) FROM order_events GROUP BY 1"
+    ).fetchall()
+    per_day: dict = {}
+    for _, arrived, body in rows:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        day = arrived.date()
+        files, late = per_day.get(day, (0, 0))
+        text = doc.get("submittedAt")
+        delay = None
+        if isinstance(text, str) and len(text) >= 19:
+            try:
+                submitted = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+                if submitted.tzinfo is not None:
+                    submitted = submitted.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                delay = (arrived - submitted).total_seconds() / 60
+            except ValueError:
+                delay = None
+        per_day[day] = (files + 1, late + (1 if delay is not None and delay > 24 * 60 else 0))
+    got = {r["day"]: (r["files"], r["late_files"]) for r in jobs.stream_arrival_lag(spark, sf_medium).collect()}
+    assert got == per_day
