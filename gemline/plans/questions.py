@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gemline.functions.money import catalogue_price, line_amount, line_profit, sum_amount
 from gemline.operators.joins import small_side
 from gemline.operators.ranking import rank_desc, top_k
+from gemline.session import shared_root
 
 STATE = "shipping_address_state"
 
@@ -208,11 +209,15 @@ def approx_customers_per_state(orders: DataFrame, rsd: float = 0.01, exact_below
     A HyperLogLog sketch per state (1% standard error) avoids shuffling all
     distinct (state, customer) pairs. Small states, where a sketch's error is
     a visible off-by-one, are recounted exactly; only their pairs move, and
-    the list of small states is bounded by the number of states.
+    the list of small states is bounded by the number of states. The
+    per-state sketch results are checkpointed, so the sketches are built once.
     """
     rows = orders.filter(F.col("customer_id").isNotNull()).select(STATE, "customer_id")
-    approx = rows.groupBy(STATE).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx"), F.count("*").alias("orders")
+    shared_root(orders.sparkSession)
+    approx = (
+        rows.groupBy(STATE)
+        .agg(F.approx_count_distinct("customer_id", rsd).alias("approx"), F.count("*").alias("orders"))
+        .checkpoint(eager=True)
     )
     small = approx.filter(F.col("approx") < exact_below).select(STATE)
     exact = (
