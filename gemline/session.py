@@ -35,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_DIR_CONF, None) or spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
