@@ -27,12 +27,15 @@ from gemline.plans.catalog import scan_xml
 from gemline.schemas import LINE_ITEMS, ORDERS
 from gemline.session import new_run_folder, safe_name, use_utc
 from gemline.sinks.datasets import write_dataset
-from gemline.sinks.tables import ensure_database, save_table
+from gemline.sinks.tables import ensure_database, save_bucketed_table, save_table
 from gemline.sources.datasets import read_table
 from gemline.sources.json import read_order_events
 from gemline.sources.landing import Landing
 
 BATCH_LOAD = "batch"
+# Line items per bucket of the current fact tables; both facts share the count.
+ROWS_PER_FACT_BUCKET = 2_000_000
+MIN_FACT_BUCKETS = 8
 
 _LOCK = threading.Lock()
 _OPEN: dict[tuple[str, str], Warehouse] = {}
@@ -102,6 +105,8 @@ class Warehouse:
     def _save(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         save_table(df, self.database, name, partition_by)
         self._built.add(name)
+        if name in ("orders", "line_items"):
+            self._built.discard("current")
 
     def sales_reps(self, rebuild: bool = False) -> DataFrame:
         if self._need("sales_reps", rebuild) or not self._table_or_none("sales_reps"):
@@ -161,13 +166,32 @@ class Warehouse:
         self._stream_rows()
         return self.spark.read.parquet(self.path("streamed_line_items"))
 
+    def _current_facts(self) -> None:
+        """Stores batch plus streamed facts, both bucketed by order id.
+
+        The questions over batch and streamed sales join line items to orders
+        on order_id; with both tables bucketed and sorted the same way, that
+        join reads co-located buckets and shuffles nothing.
+        """
+        if "current" in self._built and self._table_or_none("line_items_current"):
+            return
+        items = self.line_items().unionByName(self.streamed_line_items())
+        orders = self.orders().unionByName(self.streamed_orders())
+        rows = items.count()
+        buckets = max(MIN_FACT_BUCKETS, -(-rows // ROWS_PER_FACT_BUCKET))
+        save_bucketed_table(items, self.database, "line_items_current", "order_id", buckets)
+        save_bucketed_table(orders, self.database, "orders_current", "order_id", buckets)
+        self._built.add("current")
+
     def orders_after_stream(self) -> DataFrame:
-        """Batch orders plus streamed orders."""
-        return self.orders().unionByName(self.streamed_orders())
+        """Batch orders plus streamed orders, bucketed by order id."""
+        self._current_facts()
+        return self.spark.table(self.table("orders_current")).select(*ORDERS.fieldNames())
 
     def line_items_after_stream(self) -> DataFrame:
-        """Batch line items plus streamed line items."""
-        return self.line_items().unionByName(self.streamed_line_items())
+        """Batch line items plus streamed line items, bucketed by order id."""
+        self._current_facts()
+        return self.spark.table(self.table("line_items_current")).select(*LINE_ITEMS.fieldNames())
 
     def star(self) -> DataFrame:
         """The sales star over the batch tables."""

@@ -1,7 +1,7 @@
 """Writers: datasets by path, managed tables, views."""
 
 from gemline.sinks.datasets import SchemaMismatch, append_dataset, check_append, stored_schema, write_dataset
-from gemline.sinks.tables import ensure_database, publish_view, save_table
+from gemline.sinks.tables import ensure_database, publish_view, save_bucketed_table, save_table
 
 __all__ = [
     "SchemaMismatch",
@@ -9,6 +9,7 @@ __all__ = [
     "check_append",
     "ensure_database",
     "publish_view",
+    "save_bucketed_table",
     "save_table",
     "stored_schema",
     "write_dataset",

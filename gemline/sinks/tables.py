@@ -37,6 +37,18 @@ def save_table(
     return full
 
 
+def save_bucketed_table(
+    df: DataFrame, database: str, name: str, key: str, buckets: int, fmt: str = "parquet"
+) -> str:
+    """Creates or replaces ``database.name`` hash-bucketed and sorted by ``key``.
+
+    Two tables bucketed the same way on the same key join without a shuffle
+    and without a sort: each task reads one bucket of each side.
+    """
+    df.write.format(fmt).mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+    return f"`{database}`.`{name}`"
+
+
 def publish_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
     """Exposes ``df`` to SQL under ``name``; optionally caches it."""
     df.createOrReplaceTempView(name)

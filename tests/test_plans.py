@@ -45,3 +45,17 @@ def test_star_broadcasts_both_dimensions(spark, sf_small):
 def test_no_python_evaluation(spark, sf_small, name):
     text = plan(getattr(jobs, name)(spark, sf_small))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_current_facts_join_without_a_shuffle_when_too_big_to_broadcast(spark, sf_small):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan(jobs.monthly_sales_by_state(spark, sf_small))
+        star = plan(jobs.line_profit(spark, sf_small))
+    finally:
+        spark.conf.set(key, before)
+    for t in (text, star):
+        assert "SortMergeJoin" in t
+        assert "hashpartitioning(order_id" not in t
