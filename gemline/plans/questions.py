@@ -200,7 +200,8 @@ def order_totals(line_items: DataFrame) -> DataFrame:
 
 
 # Groups whose approximate distinct count is below this are recounted exactly.
-EXACT_BELOW = 1000
+# With a 1% standard error no group of fewer than 100 customers reaches it.
+EXACT_BELOW = 200
 
 
 def approx_customers_per_state(orders: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:

@@ -139,3 +139,27 @@ def test_rep_history_orders_versions(spark):
     assert len(rows) == 2
     assert rows[0]["sales_rep_address"] == "1 Main St" and rows[0]["valid_to"] == rows[1]["valid_from"]
     assert rows[0]["is_current"] is False and rows[1]["is_current"] is True and rows[1]["valid_to"] is None
+
+
+def test_approx_customers_within_five_percent_and_exact_when_small(spark):
+    big = spark.range(20000).select(F.lit("CA").alias("shipping_address_state"), (F.col("id") % 7000).cast("string").alias("customer_id"))
+    small = spark.range(300).select(
+        F.when(F.col("id") % 3 == 0, F.lit("NC")).when(F.col("id") % 3 == 1, F.lit(None)).otherwise(F.lit("WV")).alias("shipping_address_state"),
+        (F.col("id") % 97).cast("string").alias("customer_id"),
+    )
+    orders = big.unionByName(small).unionByName(spark.createDataFrame([("TX", None)], "shipping_address_state string, customer_id string"))
+    got = {r["shipping_address_state"]: (r["customers"], r["orders"]) for r in questions.approx_customers_per_state(orders).collect()}
+    exact = {
+        r["shipping_address_state"]: (r["c"], r["n"])
+        for r in orders.filter(F.col("customer_id").isNotNull())
+        .groupBy("shipping_address_state")
+        .agg(F.count_distinct("customer_id").alias("c"), F.count("*").alias("n"))
+        .collect()
+    }
+    assert set(got) == set(exact)
+    for state, (c, n) in exact.items():
+        assert got[state][1] == n
+        if c < 100:
+            assert got[state][0] == c
+        else:
+            assert abs(got[state][0] - c) <= 0.05 * c
