@@ -46,29 +46,6 @@ def fixed_width_positions(layout: list[tuple[str, int]] = FIXED_WIDTH_LAYOUT) ->
     return positions
 
 
-# Header names of the comma-separated 2019 feed, in the same order as FEED_FIELDS.
-CAMEL_CASE_FIELDS: list[str] = [
-    "submittedAt",
-    "orderId",
-    "customerId",
-    "salesRepId",
-    "salesRepSsn",
-    "salesRepFirstName",
-    "salesRepLastName",
-    "salesRepAddress",
-    "salesRepCity",
-    "salesRepState",
-    "salesRepZip",
-    "shippingAddressAttention",
-    "shippingAddressAddress",
-    "shippingAddressCity",
-    "shippingAddressState",
-    "shippingAddressZip",
-    "productId",
-    "productQuantity",
-    "productSoldPrice",
-]
-
 LINEAGE_FIELDS: list[str] = ["ingest_file_name", "ingested_at"]
 
 # Landing folders of the three yearly feeds, as they appear inside file paths.
@@ -222,30 +199,6 @@ FEED_LINES = _struct([("file_path", T.StringType()), ("line_no", T.LongType()),
 ORDER_EVENTS = _struct([("file_path", T.StringType()), ("arrived_at", T.TimestampType()), ("body", T.StringType())])
 CATALOG_XML = _struct([("file_path", T.StringType()), ("element_no", T.LongType()), ("xml", T.StringType())])
 
-# Columns that identify one order record and one sales-rep record.
-ORDER_RECORD_COLUMNS: list[str] = [
-    "submitted_at",
-    "order_id",
-    "customer_id",
-    "sales_rep_id",
-    "shipping_address_attention",
-    "shipping_address_address",
-    "shipping_address_city",
-    "shipping_address_state",
-    "shipping_address_zip",
-]
-REP_RECORD_COLUMNS: list[str] = [
-    "sales_rep_id",
-    "sales_rep_ssn",
-    "sales_rep_first_name",
-    "sales_rep_last_name",
-    "sales_rep_address",
-    "sales_rep_city",
-    "sales_rep_state",
-    "sales_rep_zip",
-    "_error_ssn_format",
-]
-
 # Valid character lengths of cleaned raw fields.
 FIELD_LENGTHS: dict[str, tuple[int, ...]] = {
     "submitted_at": (10,),

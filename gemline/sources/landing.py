@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDING_TABLES = ("feed_lines", "order_events", "catalog_xml")
+from gemline.schemas import CATALOG_XML, FEED_LINES, ORDER_EVENTS
+
+LANDING_SCHEMAS = {"feed_lines": FEED_LINES, "order_events": ORDER_EVENTS, "catalog_xml": CATALOG_XML}
 
 
 def landing_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one landing table from ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Reads one landing table from ``<root>/<name>.parquet`` by its fixed schema."""
+    return spark.read.schema(LANDING_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemline.sources.json import parse_orders
-
 
 def relative_path(path: Column, root: str) -> Column:
     """The part of a file URI after ``root``; the whole URI when ``root`` is absent."""
@@ -45,7 +43,3 @@ def read_order_stream(
         F.col("value").alias("body"),
     )
 
-
-def parsed_order_stream(events: DataFrame) -> DataFrame:
-    """Streamed files parsed by the fixed order schema; invalid bodies dropped."""
-    return parse_orders(events)
