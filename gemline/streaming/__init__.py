@@ -3,10 +3,13 @@
 from gemline.streaming.jobs import (
     batch_audit,
     daily_sales,
+    drain,
     file_sales,
     merge_line_items,
     merge_orders,
     running_orders_by_state,
+    start_line_item_appends,
+    start_order_appends,
     stream_line_items,
     stream_orders,
 )
@@ -15,11 +18,14 @@ from gemline.streaming.source import read_order_stream
 __all__ = [
     "batch_audit",
     "daily_sales",
+    "drain",
     "file_sales",
     "merge_line_items",
     "merge_orders",
     "read_order_stream",
     "running_orders_by_state",
+    "start_line_item_appends",
+    "start_order_appends",
     "stream_line_items",
     "stream_orders",
 ]
