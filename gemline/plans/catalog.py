@@ -75,8 +75,12 @@ def unpriced_products(scanned: DataFrame, line_items: DataFrame) -> DataFrame:
 
 
 def landed_files(order_events: DataFrame) -> DataFrame:
-    """Each landed order file once; repeated listings are copies."""
-    return order_events.dropDuplicates(["file_path"])
+    """Each landed order file once.
+
+    A file listed twice appears as identical rows, so a plain ``distinct``
+    (a hash aggregate) removes the repeats.
+    """
+    return order_events.distinct()
 
 
 def late_stream_orders(order_events: DataFrame, hours: int = 24) -> DataFrame:

@@ -31,9 +31,10 @@ def parse_orders(events: DataFrame, body: str = "body", schema: T.StructType = O
 def read_order_events(events: DataFrame) -> DataFrame:
     """Batch read of landed order files: one row per distinct valid file.
 
-    A file listed twice is one file; its rows are copies, so one is kept.
+    A file listed twice is one file; its rows are identical copies, so a
+    plain ``distinct`` (a hash aggregate) keeps one.
     """
-    files = spread(events.select("file_path", "body")).dropDuplicates(["file_path"])
+    files = spread(events.select("file_path", "body")).distinct()
     return parse_orders(files).select("file_path", *[f.name for f in ORDER_JSON.fields])
 
 
