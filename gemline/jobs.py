@@ -390,3 +390,8 @@ def repeat_customers(spark: SparkSession, landing_root: str) -> DataFrame:
 def stream_arrival_lag(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed order files per arrival day with their delay after submission."""
     return catalog.stream_arrival_lag(_wh(spark, landing_root).landing.order_events())
+
+
+def product_mix_by_state(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Units per colour and size in each state, with their share of the state."""
+    return questions.product_mix_by_state(_wh(spark, landing_root).star_after_stream())

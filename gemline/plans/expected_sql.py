@@ -504,6 +504,13 @@ FROM orders_all WHERE customer_id IS NOT NULL AND submitted_yyyy_mm IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT submitted_yyyy_mm) > 1""")
 
 
+PRODUCT_MIX_BY_STATE = _with("""
+SELECT shipping_address_state, color, size, units,
+  CAST(CASE WHEN sum(units) OVER (PARTITION BY shipping_address_state) > 0
+    THEN round(CAST(units AS DECIMAL(20,0)) / sum(units) OVER (PARTITION BY shipping_address_state), 6) END AS DECIMAL(10,6)) AS share
+FROM (SELECT shipping_address_state, color, size, CAST(sum(product_quantity) AS BIGINT) AS units FROM star GROUP BY 1, 2, 3)""")
+
+
 BY_QUERY: dict[str, str] = {
     "scan_fixed_width": SCAN_FIXED_WIDTH,
     "scan_tsv": SCAN_TSV,
@@ -548,4 +555,5 @@ BY_QUERY: dict[str, str] = {
     "approx_sale_price_quantiles": SALE_PRICE_QUARTILES,
     "rep_monthly_profit": REP_MONTHLY_PROFIT,
     "repeat_customers": REPEAT_CUSTOMERS,
+    "product_mix_by_state": PRODUCT_MIX_BY_STATE,
 }

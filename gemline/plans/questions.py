@@ -7,7 +7,7 @@ their sums are cast back to decimal(18,2).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemline.functions.money import catalogue_price, line_amount, line_profit, sum_amount
@@ -291,3 +291,17 @@ def repeat_customers(orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
     )
     return per_customer.filter(F.col("months") > 1)
+
+
+def product_mix_by_state(star: DataFrame) -> DataFrame:
+    """Units per colour and size in each shipping state, and their share of the state.
+
+    Rows are aggregated to (state, colour, size) before the per-state window,
+    so the window sees a handful of rows per state however many lines it has.
+    ``share`` is units over the state's units, rounded half up to six places;
+    NULL when the state has no units.
+    """
+    mix = star.groupBy(STATE, "color", "size").agg(F.sum("product_quantity").cast("bigint").alias("units"))
+    state_units = F.sum("units").over(Window.partitionBy(STATE))
+    share = F.when(state_units > 0, F.round(F.col("units").cast("decimal(20,0)") / state_units, 6)).cast("decimal(10,6)")
+    return mix.select(STATE, "color", "size", "units", share.alias("share"))
