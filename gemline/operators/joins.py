@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is shipped whole to every task. Sales reps
 # and catalogue products stay far below it at the sizes seen so far.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension in bytes of text plus 16 for every other value.
+BROADCAST_BYTE_LIMIT = 256 << 20
 # A fact key holding at least this share of the fact's rows counts as hot.
 HOT_SHARE = 0.01
 
 
 def fits(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows and stays below ``BROADCAST_BYTE_LIMIT``.
+
+    One aggregate answers both: text and binary columns are measured, any
+    other value counts as 16 bytes.
+    """
+    wide = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    measured = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long") for c in wide]
+    width = sum(measured, F.lit(16 * len(df.columns)))
+    rows, size = df.agg(F.count("*"), F.sum(width)).first()
+    return rows <= limit and (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows.
+    """``df`` marked for broadcast when :func:`fits` says that it is small.
 
-    The count is an action; call this on stored dimension tables, where it
-    is answered from file metadata.
+    The check runs ``df`` once; call this on stored tables or small aggregates.
     """
     return F.broadcast(df) if fits(df, limit) else df
 
