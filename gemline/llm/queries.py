@@ -6,9 +6,13 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parq
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gemline.llm import language, quality
+from gemline.llm.exact_search import exact_top_k
 from gemline.llm.licence_scan import scan_licences
 from gemline.llm.near_duplicates import near_duplicates
+from gemline.llm.neighbour_search import nearest_neighbours
 from gemline.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -19,6 +23,8 @@ URL_RULES = (
 )
 #: Words in a shingle when near duplicates are looked for in a whole corpus.
 SHINGLE_WORDS = 4
+#: Every so many-th vector by id is a query.
+QUERY_STEP = 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +45,30 @@ def licences_found(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(table(spark, folder, "documents"), width=SHINGLE_WORDS)
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the greatest integer inner product for each query vector."""
+    return exact_top_k(table(spark, folder, "embeddings"), F.col("id") % QUERY_STEP == 0)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors of each query vector."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % QUERY_STEP == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a document is good, from its text and the record of its source."""
+    documents = table(spark, folder, "documents")
+    classifier = quality.train(documents, table(spark, folder, "labels"))
+    return quality.judge_quality(documents, classifier).select(
+        "doc_id", "source", "text_score", "site_score", "score", "good"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter, chosen by a checksum of the id, is held out from learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify_languages(documents, language.train(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
