@@ -50,10 +50,11 @@ def _ranked_partitions(router: Router, vector: Column, n: int) -> Column:
     size = len(router.layers[0])
 
     def ranked(vectors: pd.Series) -> pd.Series:
-        found, known = pd.Series([None] * len(vectors), dtype=object), vectors.str.len().to_numpy() == size
-        if known.any():
-            found[known] = list(router.ranked(matrix(vectors[known]))[:, :n].astype(np.int32))
-        return found
+        known = vectors[vectors.str.len() == size]
+        if known.empty:
+            return pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
+        best = router.ranked(matrix(known))[:, :n].astype(np.int32)
+        return pd.Series(list(best), index=known.index, dtype=object).reindex(vectors.index, fill_value=None)
 
     return F.pandas_udf(ranked, "array<int>")(vector)
 

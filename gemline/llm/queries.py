@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from gemline.llm import language, quality
 from gemline.llm.exact_search import exact_top_k
 from gemline.llm.licence_scan import scan_licences
+from gemline.llm.main_text import extract_main_text
 from gemline.llm.near_duplicates import near_duplicates
 from gemline.llm.neighbour_search import nearest_neighbours
+from gemline.llm.packing import pack
+from gemline.llm.pieces import decode_pieces, encode_pieces
 from gemline.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -72,3 +75,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(documents, language.train(documents.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences with an even mixture of sources."""
+    return pack(table(spark, folder, "documents"))
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, as number and hash, and whether decoding gives its text back."""
+    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"))
+    decoded = decode_pieces(encoded)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), same.alias("lossless"))

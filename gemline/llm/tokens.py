@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids are remembered, at most.
+#: Words, and parts of words, whose ids are remembered, at most.
 REMEMBERED = 1 << 20
 #: Longer words are not remembered.
 WORD_CHARS = 64
 
+#: Western letters, then ASCII punctuation.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write bytes that do not print as characters from 256 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+_PROBE = ["Straße,", "ÉCOLE!!", "à", "Word", "(", "thening$$$", "Ñandú."]
+
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins words across it.
@@ -26,21 +34,42 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the tokenizer has more than 65,536 ids")
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
+        # Plain words may go straight to the vocabulary's merges, where the tokenizer treats them so.
+        self.direct = all(self._plain(*_PLAIN.fullmatch(word).groups()) == self._full(word) for word in _PROBE)
+
+    def _full(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = np.array([token.id for token in self.model.tokenize(written)], "<u2").tobytes()
+            if len(self.parts) >= REMEMBERED:
+                self.parts = {"": b""}
+            self.parts[part] = ids
+        return ids
+
+    def _plain(self, letters: str, marks: str) -> bytes:
+        return self._part(letters.lower()) + self._part(marks)
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(found.ids, "<u2").tobytes() for word, found in zip(words, encoded, strict=True)}
+    def _learn(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word) if self.direct else None
+        ids = self._plain(*plain.groups()) if plain else self._full(word)
+        if len(word) <= WORD_CHARS:
+            if len(self.known) >= REMEMBERED:
+                self.known = {"": b""}
+            self.known[word] = ids
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or blank one."""
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                new = self._learn([word for word in set(words) if word not in self.known])
-                yield b"".join([self.known[word] if word in self.known else new[word] for word in words])
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known = {"": b""}
-                self.known.update((word, ids) for word, ids in new.items() if len(word) <= WORD_CHARS)
+            found = list(map(self.known.get, words))
+            if None in found:
+                found = [self._learn(word) if ids is None else ids for word, ids in zip(words, found, strict=True)]
+            yield b"".join(found)
