@@ -2,21 +2,20 @@
 
 Texts with equal shingle sets are one node, however many copies there are.
 Nodes that agree in a band of their sketches meet in a bucket, and pairs from
-a bucket are confirmed on the full sets. In large buckets every node is first
-tested against one node of another component at a time, so that a large group
-of near copies grows together in a number of tests that is proportional to its
-size. Only pairs that are still apart then are tested one by one.
+a bucket are confirmed on the full sets. Every node is first tested against a few
+nodes of other components at a time, so that a large group of near copies grows
+together in a number of tests that is proportional to its size. All pairs whose
+nodes are still in different components are tested in the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemline.llm.components import joined_components
@@ -30,10 +29,14 @@ WIDTH, PERCENT = 5, 80
 #: Bands of a sketch and coordinates in a band. Two sets of similarity 0.8
 #: share no band with a probability of 5e-7.
 BANDS, ROWS = 48, 6
-#: Pairs from buckets that may be tested one by one, for each node.
-PAIRS_PER_NODE = 100
-#: Rounds of single tests before the rest is tested one by one in any case.
-ROUNDS = 8
+#: Nodes of other components that each node is tested against in a round.
+PARTNERS = 5
+#: Meetings of two nodes in a bucket that may be left for the tests of all pairs, for each node.
+MEETINGS_PER_NODE = 25
+#: Rounds of tests against a few partners, at least and at most, before all pairs left are tested.
+LEAST_ROUNDS, MOST_ROUNDS = 2, 8
+#: A round that leaves more than this share of the meetings is the last one.
+STALLED = 0.8
 
 
 def _profiles(documents: DataFrame, width: int) -> DataFrame:
@@ -97,21 +100,21 @@ def _open_members(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     return known.join(small_side(still), "bucket", "left_semi")
 
 
-def _pair_count(members: DataFrame) -> int:
-    """Pairs of nodes from different components that meet in a bucket."""
+def _meetings(members: DataFrame) -> int:
+    """How often two nodes of different components meet in a bucket."""
     groups = members.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
     buckets = groups.groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"))
     return int(buckets.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0)
 
 
-def _one_partner_each(members: DataFrame, turn: int) -> DataFrame:
-    """For every node the leader of another component that it meets most often."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "component", "node")
+def _some_partners(members: DataFrame, turn: int) -> DataFrame:
+    """For every node the bucket leaders of other components that it meets most often."""
+    order = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("order"), "component", "node")
     leaders = members.groupBy("bucket").agg(F.min(order).alias("leader"))
     met = members.join(leaders, "bucket").filter(F.col("component") != F.col("leader.component"))
-    counts = met.groupBy("node", F.col("leader.node").alias("partner")).count()
-    best = counts.groupBy("node").agg(F.max(F.struct("count", "partner")).alias("best"))
-    return best.select(F.col("node").alias("a"), F.col("best.partner").alias("b"))
+    counts = met.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
+    often = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    return counts.withColumn("place", F.row_number().over(often)).filter(F.col("place") <= PARTNERS).select("a", "b")
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
@@ -151,12 +154,14 @@ def near_duplicates(
     members = stored(banded.join(small_side(shared), "bucket", "left_semi"), "bucket-members")
     sets = stored(_shingle_sets(texts, members.select("node").distinct(), width), "shingle-sets")
 
-    budget = PAIRS_PER_NODE * sets.count()
-    labels = None
-    for turn in range(ROUNDS + 1):
+    budget = MEETINGS_PER_NODE * sets.count()
+    labels, before = None, float("inf")
+    for turn in range(MOST_ROUNDS + 1):
         members = stored(_open_members(members, labels), "open-members")
-        last = turn == ROUNDS or _pair_count(members) <= budget
-        pairs = _all_pairs(members) if last else _one_partner_each(members, turn)
+        left = _meetings(members)
+        done = left <= budget or left > STALLED * before
+        last, before = turn == MOST_ROUNDS or (turn >= LEAST_ROUNDS and done), left
+        pairs = _all_pairs(members) if last else _some_partners(members, turn)
         links = stored(_confirmed(pairs, sets, percent), "links")
         labels = joined_components(labels, links)
         if last:
