@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-FIVE_DIGITS = r"^[0-9]{5}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+FIVE_DIGITS = r"^[0-9]{5}\z"
 # Date, 'T' or a space, time, optional fraction, optional 'Z' or UTC offset.
 ISO_TIMESTAMP_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the timestamp range.
 MIN_EPOCH_SECONDS = -62135596800

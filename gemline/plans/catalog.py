@@ -50,12 +50,12 @@ def catalog_price_check(scanned: DataFrame, tolerance: str = "0.01") -> DataFram
         & F.col("size_adj").isNotNull()
     )
     product = (
-        F.col("base_price").cast("decimal(18,6)")
-        * F.col("color_adj").cast("decimal(12,6)")
-        * F.col("size_adj").cast("decimal(12,6)")
+        F.col("base_price").try_cast("decimal(18,6)")
+        * F.col("color_adj").try_cast("decimal(12,6)")
+        * F.col("size_adj").try_cast("decimal(12,6)")
     )
     expected = F.round(product, 2)
-    off = F.abs(F.col("price").cast("decimal(18,6)") - expected) > F.lit(tolerance).cast("decimal(4,2)")
+    off = F.abs(F.col("price").try_cast("decimal(18,6)") - expected) > F.lit(tolerance).cast("decimal(4,2)")
     return rows.filter(off).select("product_id", "price", expected.cast("double").alias("expected_price"))
 
 

@@ -37,6 +37,21 @@ BATCH_LOAD = "batch"
 ROWS_PER_FACT_BUCKET = 2_000_000
 MIN_FACT_BUCKETS = 8
 
+# What is stored from each landing table, directly or through other tables.
+MADE_FROM = {
+    "feed_lines": {
+        "batched_orders",
+        "sales_reps",
+        "orders",
+        "line_items",
+        "product_line_items",
+        "sales_rep_scd",
+        "current",
+    },
+    "order_events": {"streamed", "current"},
+    "catalog_xml": {"products", "product_line_items"},
+}
+
 _LOCK = threading.Lock()
 _OPEN: dict[tuple[str, str], Warehouse] = {}
 
@@ -60,6 +75,7 @@ class Warehouse:
         ensure_database(spark, self.database, f"{self.root}/{self.database}.db")
         self.loaded_at: datetime | None = None
         self._built: set[str] = set()
+        self._seen: dict[str, tuple] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, landing_root: str) -> Warehouse:
@@ -71,11 +87,21 @@ class Warehouse:
                 wh = cls(spark, landing_root)
                 _OPEN[key] = wh
             use_utc(spark)
+            wh._follow_landing()
             return wh
 
     def _alive(self) -> bool:
         return self.spark.catalog.databaseExists(self.database)
 
+    def _follow_landing(self) -> None:
+        """Forgets what was built from landing tables whose files have changed since."""
+        for name, made in MADE_FROM.items():
+            files = self.spark.read.format("binaryFile").load(f"{self.landing.root.rstrip('/')}/{name}.parquet")
+            now = files.agg(F.count("*"), F.max("modificationTime"), F.sum("length"), F.sum(F.hash("path"))).first()
+            if self._seen.setdefault(name, now) != now:
+                self._built -= made
+                self._seen[name] = now
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -97,13 +123,16 @@ class Warehouse:
         if self._need("batched_orders", rebuild):
             self.loaded_at = feeds.load_time()
             feeds.ingest_batch_feeds(self.landing.feed_lines(), self.path("batched_orders"), self.loaded_at)
+            self._built -= MADE_FROM["feed_lines"]
             self._built.add("batched_orders")
         return self.spark.read.parquet(self.path("batched_orders"))
 
     # Managed tables ----------------------------------------------------
 
-    def _save(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        save_table(df, self.database, name, partition_by)
+    def _save(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, rebalance: bool = True
+    ) -> None:
+        save_table(df, self.database, name, partition_by, rebalance=rebalance)
         self._built.add(name)
         if name in ("orders", "line_items"):
             self._built.discard("current")
@@ -123,7 +152,8 @@ class Warehouse:
     def line_items(self, rebuild: bool = False) -> DataFrame:
         if self._need("line_items", rebuild) or not self._table_or_none("line_items"):
             df = tables.build_line_items(self.batched_orders()).withColumn("load_id", F.lit(BATCH_LOAD))
-            self._save("line_items", df, ["load_id"])
+            # One load is one partition, so there is nothing to gather by it.
+            self._save("line_items", df, ["load_id"], rebalance=False)
         return read_table(self.spark, self.table("line_items")).select(*LINE_ITEMS.fieldNames())
 
     def scanned_products(self) -> DataFrame:

@@ -138,6 +138,7 @@ PRODUCT_LINE_ITEMS = _struct(
 
 # One product element of the XML catalogue, as read by from_xml: attributes
 # carry a leading underscore, the price element nests its attributes and amount.
+# Numbers are read as text, since a bad one would blank the fields after it.
 PRODUCT_XML = _struct(
     [
         ("_product_id", T.StringType()),
@@ -149,10 +150,10 @@ PRODUCT_XML = _struct(
             "price",
             _struct(
                 [
-                    ("_base_price", T.DoubleType()),
-                    ("_color_adj", T.DoubleType()),
-                    ("_size_adj", T.DoubleType()),
-                    ("amount", T.DoubleType()),
+                    ("_base_price", T.StringType()),
+                    ("_color_adj", T.StringType()),
+                    ("_size_adj", T.StringType()),
+                    ("amount", T.StringType()),
                 ]
             ),
         ),

@@ -43,9 +43,10 @@ def save_bucketed_table(
     """Creates or replaces ``database.name`` hash-bucketed and sorted by ``key``.
 
     Two tables bucketed the same way on the same key join without a shuffle
-    and without a sort: each task reads one bucket of each side.
+    and without a sort: each task reads one bucket of each side. Rows are dealt
+    out by bucket first, so each bucket is one file.
     """
-    df.write.format(fmt).mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+    df.repartition(buckets, key).write.format(fmt).mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
     return f"`{database}`.`{name}`"
 
 

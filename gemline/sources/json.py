@@ -16,6 +16,23 @@ def is_json_object(col: Column | str) -> Column:
     return F.json_object_keys(c).isNotNull()
 
 
+#: Types that a JSON value may have for a column type, as Spark names them.
+_KINDS = {"string": "STRING", "bigint": "BIGINT", "double": "(BIGINT|DOUBLE|DECIMAL.*)"}
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A JSON value as ``kind``; NULL where it has another type."""
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.StructType):
+        fields = [_typed(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(found.startswith("OBJECT"), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>")
+        return F.when(found.startswith("ARRAY"), F.transform(items, lambda item: _typed(item, kind.elementType)))
+    name = kind.simpleString()
+    return F.when(found.rlike(f"^{_KINDS[name]}$"), F.try_variant_get(value, "$", name))
+
+
 def parse_orders(events: DataFrame, body: str = "body", schema: T.StructType = ORDER_JSON) -> DataFrame:
     """Parses order bodies by a fixed schema, keeping the other columns.
 
@@ -23,9 +40,10 @@ def parse_orders(events: DataFrame, body: str = "body", schema: T.StructType = O
     is NULL and the rest of the record is kept. Bodies that are not JSON
     objects are dropped.
     """
-    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE"})
     others = [c for c in events.columns if c != body]
-    return events.filter(is_json_object(body)).select(*others, *[parsed[f.name].alias(f.name) for f in schema.fields])
+    read = events.filter(is_json_object(body)).withColumn(body, F.try_parse_json(body))
+    leaves = [_typed(F.try_variant_get(body, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
+    return read.select(*others, *leaves)
 
 
 def read_order_events(events: DataFrame) -> DataFrame:

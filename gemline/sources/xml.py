@@ -15,7 +15,8 @@ def read_product_elements(elements: DataFrame, xml: str = "xml", schema: T.Struc
 
     The explicit schema keeps ``model_number`` as text, so leading zeros
     survive, and saves an inference pass. Entities are decoded and white space
-    around values is dropped by the XML reader.
+    around values is dropped by the XML reader. A number that cannot be read is
+    NULL and leaves the other fields as they are.
     """
     x = F.from_xml(F.col(xml), schema, {"rowTag": "product", "ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"})
     return spread(elements).select(
@@ -23,10 +24,10 @@ def read_product_elements(elements: DataFrame, xml: str = "xml", schema: T.Struc
         x["color"].alias("color"),
         x["model_name"].alias("model_name"),
         x["model_number"].alias("model_number"),
-        x["price"]["_base_price"].alias("base_price"),
-        x["price"]["_color_adj"].alias("color_adj"),
-        x["price"]["_size_adj"].alias("size_adj"),
-        x["price"]["amount"].alias("price"),
+        x["price"]["_base_price"].try_cast("double").alias("base_price"),
+        x["price"]["_color_adj"].try_cast("double").alias("color_adj"),
+        x["price"]["_size_adj"].try_cast("double").alias("size_adj"),
+        x["price"]["amount"].try_cast("double").alias("price"),
         x["size"].alias("size"),
     )
 

@@ -7,6 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Longer than any file can be behind the newest one.
+EVERY_AGE = "36500d"
+
 
 def relative_path(path: Column, root: str) -> Column:
     """The part of a file URI after ``root``; the whole URI when ``root`` is absent."""
@@ -19,6 +22,7 @@ def read_order_stream(
     folder: str,
     max_files_per_trigger: int = 1,
     relative_to: str | None = None,
+    max_file_age: str = EVERY_AGE,
 ) -> DataFrame:
     """Streams landed order files, each file whole, a bounded number per trigger.
 
@@ -27,10 +31,15 @@ def read_order_stream(
     source takes every file once, so a file listed twice is read once while
     a re-sent copy under a new name is a new file. No schema is inferred:
     bodies are parsed later by the fixed order schema.
+
+    Files count however old they are. Spark then remembers every file it has
+    taken; where that list grows too long, archive taken files and lower
+    ``max_file_age``, beyond which files older than the newest are ignored.
     """
     raw = (
         spark.readStream.format("text")
         .option("wholetext", "true")
+        .option("maxFileAge", max_file_age)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(folder)
     )

@@ -55,7 +55,7 @@ def test_scan_json_against_python_parsing(spark, sf_medium):
             continue
 
         def text(v):
-            return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+            return v if isinstance(v, str) else None
 
         products = doc.get("products")
         if isinstance(products, list):

@@ -178,3 +178,29 @@ def test_reject_reasons_sorted_and_distinct(spark):
 def test_file_year_from_folder(spark):
     df = spark.createDataFrame([("raw/orders/batch/2018.csv/p.csv",), ("x/2017.txt/p",), ("other",)], "p string")
     assert [r[0] for r in df.select(feeds.file_year(F.col("p"))).collect()] == [2018, 2017, None]
+
+
+def test_json_leaves_of_other_types_are_null_and_keep_the_rest(spark):
+    body = (
+        '{"customerID": true, "orderId": 123, "salesRepId": "r", "products": [{"productId": "a", "quantity": 2, '
+        '"soldPrice": "NaN"}, 7, {"productId": "b", "quantity": 1.5, "soldPrice": 3}], "shippingAddress": "x"}'
+    )
+    row = parse_orders(spark.createDataFrame([(body,)], "body string")).first()
+    assert (row["customerID"], row["orderId"], row["salesRepId"], row["shippingAddress"]) == (None, None, "r", None)
+    assert [p and tuple(p) for p in row["products"]] == [("a", 2, None), None, ("b", None, 3.0)]
+
+
+def test_a_bad_price_keeps_the_other_fields_of_a_product(spark):
+    xml = (
+        '<product product_id="p"><color>red</color><price base_price="abc" color_adj="1.1" size_adj="0.9">'
+        "<amount>5.5</amount></price><size>small</size></product>"
+    )
+    row = read_product_elements(spark.createDataFrame([(xml,)], "xml string")).first()
+    assert (row["base_price"], row["color_adj"], row["price"], row["size"]) == (None, 1.1, 5.5, "small")
+
+
+def test_offsets_without_colon_and_trailing_line_breaks(spark):
+    texts = ["2020-01-01T02:00:00+0200", "2020-01-01T02:00:00+02", "2020-01-01T00:00:00Z", "2020-01-01T00:00:00Z\n"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(parse.parse_iso_timestamp("t").cast("string"))
+    assert [r[0] for r in times.collect()] == ["2020-01-01 00:00:00"] * 3 + [None]
+    assert spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "t string").select(parse.to_int("t")).collect() == [(None,), (None,), (12,)]
