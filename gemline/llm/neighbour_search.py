@@ -50,11 +50,13 @@ def _ranked_partitions(router: Router, vector: Column, n: int) -> Column:
     size = len(router.layers[0])
 
     def ranked(vectors: pd.Series) -> pd.Series:
-        known = vectors[vectors.str.len() == size]
-        if known.empty:
-            return pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
-        best = router.ranked(matrix(known))[:, :n].astype(np.int32)
-        return pd.Series(list(best), index=known.index, dtype=object).reindex(vectors.index, fill_value=None)
+        found: list[np.ndarray | None] = [None] * len(vectors)
+        known = np.flatnonzero(vectors.str.len() == size)
+        if len(known):
+            best = router.ranked(matrix(vectors.iloc[known]))[:, :n].astype(np.int32)
+            for at, parts in zip(known, best, strict=True):
+                found[at] = parts
+        return pd.Series(found, dtype=object)
 
     return F.pandas_udf(ranked, "array<int>")(vector)
 
