@@ -1,11 +1,12 @@
 """Near-duplicate documents: similarity sketches, banding and exact verification.
 
 Texts with equal shingle sets are one node, however many copies there are.
-Nodes that agree in a band of their sketches meet in a bucket, and pairs from
-a bucket are confirmed on the full sets. Every node is first tested against a few
-nodes of other components at a time, so that a large group of near copies grows
-together in a number of tests that is proportional to its size. All pairs whose
-nodes are still in different components are tested in the end.
+Nodes that agree in a band of their sketches meet in a bucket, and links are
+confirmed on the full sets. Every node is first tested against the leaders of its
+buckets, so that a large group of near copies grows together in a number of tests
+that is proportional to its size. Nodes that still meet others of a different
+component are then tested against all of them: pair by pair in small buckets, and
+in large ones a block of nodes against a block at a time, which returns links only.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemline.llm.components import joined_components
-from gemline.llm.sketching import band_keys, shingle_set, sketch
+from gemline.llm.sketching import band_keys, linked, shingle_set, sketch
 from gemline.llm.stored import stored
 from gemline.llm.word_hashes import word_hashes
 from gemline.operators.joins import small_side
@@ -29,14 +30,10 @@ WIDTH, PERCENT = 5, 80
 #: Bands of a sketch and coordinates in a band. Two sets of similarity 0.8
 #: share no band with a probability of 5e-7.
 BANDS, ROWS = 48, 6
-#: Nodes of other components that each node is tested against in a round.
-PARTNERS = 5
-#: Meetings of two nodes in a bucket that may be left for the tests of all pairs, for each node.
-MEETINGS_PER_NODE = 25
-#: Rounds of tests against a few partners, at least and at most, before all pairs left are tested.
-LEAST_ROUNDS, MOST_ROUNDS = 2, 8
-#: A round that leaves more than this share of the meetings is the last one.
-STALLED = 0.8
+#: Rounds of tests against bucket leaders, and leaders that a node is tested against in a round.
+ROUNDS, PARTNERS = 2, 5
+#: Buckets of more nodes are tested in blocks of about so many nodes and shingles at most.
+SMALL_BUCKET, BLOCK_NODES, BLOCK_SHINGLES = 32, 2048, 1 << 20
 
 
 def _profiles(documents: DataFrame, width: int) -> DataFrame:
@@ -100,24 +97,27 @@ def _open_members(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     return known.join(small_side(still), "bucket", "left_semi")
 
 
-def _meetings(members: DataFrame) -> int:
-    """How often two nodes of different components meet in a bucket."""
-    groups = members.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
-    buckets = groups.groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-    return int(buckets.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0)
+def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """For every node the bucket leaders of other components that it meets most often.
 
-
-def _some_partners(members: DataFrame, turn: int) -> DataFrame:
-    """For every node the bucket leaders of other components that it meets most often."""
-    order = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("order"), "component", "node")
-    leaders = members.groupBy("bucket").agg(F.min(order).alias("leader"))
+    The first leaders are the nodes with the most company in all their buckets:
+    the text that a group of near copies was made from is closer to each copy
+    than the copies are to each other. Later leaders are any nodes.
+    """
+    if turn == 0:
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+        company = members.join(sizes, "bucket").groupBy("node").agg((-F.sum("size")).alias("place"))
+        members = members.join(company, "node")
+    else:
+        members = members.withColumn("place", F.xxhash64("node", "bucket", F.lit(turn)))
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("place", "node", "component")).alias("leader"))
     met = members.join(leaders, "bucket").filter(F.col("component") != F.col("leader.component"))
     counts = met.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
     often = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     return counts.withColumn("place", F.row_number().over(often)).filter(F.col("place") <= PARTNERS).select("a", "b")
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     """Every pair from different components that agrees in two bands or more.
 
     Two sets of similarity 0.8 agree in fewer with a probability of 8e-6.
@@ -128,6 +128,38 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     return met.groupBy("a", "b").count().filter("count >= 2").select("a", "b")
 
 
+def _large_bucket_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A link (a, b) for every two components that have one in a bucket, from all pairs of its nodes."""
+
+    def links(cell: pd.DataFrame) -> pd.DataFrame:
+        left, right = (cell[cell["block"] == cell[side].iloc[0]] for side in ("low", "high"))
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        similar = linked(list(left["shingles"]), list(right["shingles"]), percent)
+        components = left["component"].to_numpy(), right["component"].to_numpy()
+        a, b = np.nonzero(similar & (components[0][:, None] != components[1]))
+        _, first = np.unique(np.stack([components[0][a], components[1][b]]), axis=1, return_index=True)
+        return pd.DataFrame({"a": left["node"].to_numpy()[a[first]], "b": right["node"].to_numpy()[b[first]]})
+
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    buckets = members.groupBy("bucket").agg(blocks.alias("blocks"))
+    cells = (
+        members.join(buckets, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return cells.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(links, "a long, b long")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between all components that still meet in a bucket."""
+    large = members.groupBy("bucket").count().filter(F.col("count") > SMALL_BUCKET).select("bucket")
+    small = members.join(small_side(large), "bucket", "left_anti")
+    found = _confirmed(_small_bucket_pairs(small), sets, percent)
+    return found.unionByName(_large_bucket_links(members.join(small_side(large), "bucket", "left_semi"), sets, percent))
+
+
 def near_duplicates(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -147,25 +179,21 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     profiles = stored(_profiles(texts, width), "shingle-profiles")
     copies = profiles.filter("digest is not null").groupBy("digest")
-    nodes = copies.agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    nodes = copies.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = stored(shared.filter("low < high").select("bucket"), "shared-buckets")
     members = stored(banded.join(small_side(shared), "bucket", "left_semi"), "bucket-members")
     sets = stored(_shingle_sets(texts, members.select("node").distinct(), width), "shingle-sets")
 
-    budget = MEETINGS_PER_NODE * sets.count()
-    labels, before = None, float("inf")
-    for turn in range(MOST_ROUNDS + 1):
+    labels = None
+    for turn in range(ROUNDS + 1):
         members = stored(_open_members(members, labels), "open-members")
-        left = _meetings(members)
-        done = left <= budget or left > STALLED * before
-        last, before = turn == MOST_ROUNDS or (turn >= LEAST_ROUNDS and done), left
-        pairs = _all_pairs(members) if last else _some_partners(members, turn)
-        links = stored(_confirmed(pairs, sets, percent), "links")
-        labels = joined_components(labels, links)
-        if last:
-            break
+        if turn < ROUNDS:
+            links = _confirmed(_leader_pairs(members, turn), sets, percent)
+        else:
+            links = _remaining_links(members, sets, percent)
+        labels = joined_components(labels, stored(links, "links"))
 
     repeated = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).filter("n > 1").drop("n")
     return (

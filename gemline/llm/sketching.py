@@ -9,6 +9,8 @@ import numpy as np
 from gemline.llm.word_hashes import mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Elements whose owners are compared at a time.
+COLUMNS = 2048
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -64,11 +66,27 @@ def band_keys(coordinates: np.ndarray, rows: int) -> np.ndarray:
     return keys
 
 
-def is_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether 100 * |a & b| >= percent * |a | b|; empty sets link with nothing."""
-    if not len(a) or not len(b) or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= percent * (len(both) - shared)
+def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every set on the left and on the right whether 100 * |a & b| >= percent * |a | b|.
+
+    Counts shared elements as a product of membership matrices, some elements at a time.
+    """
+    sides = []
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for sets in (left, right):
+        elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(both, elements), max(0, len(both) - 1))
+        known = both[at] == elements if len(both) else np.zeros(len(elements), bool)
+        order = np.argsort(at[known], kind="stable")
+        sides.append((at[known][order], owners[known][order], len(sets)))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(both), COLUMNS):
+        parts = []
+        for at, owners, n in sides:
+            here = slice(*np.searchsorted(at, [start, start + COLUMNS]))
+            part = np.zeros((n, COLUMNS), np.float32)
+            part[owners[here], at[here] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    sizes = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])
+    return (100 + percent) * shared.astype(np.int64) >= percent * sizes

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gemline.llm import language, quality
+from gemline.llm import near_duplicates as near_duplicate_module
 from gemline.llm.known_licences import TEXTS
 from gemline.llm.licence_scan import scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -41,8 +42,20 @@ def _varied_texts() -> list[str | None]:
     return texts
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    texts = _varied_texts()
+def _copies_with_more_and_more_changes() -> list[str | None]:
+    """A hundred versions of one text, many of them just below the threshold of each other."""
+    pick = random.Random(8)
+    base = [f"w{pick.randrange(1000)}" for _ in range(150)]
+    return [" ".join(f"v{pick.randrange(50)}" if pick.random() < n / 1500 else word for word in base) for n in range(100)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "block_nodes"),
+    [(_varied_texts(), 2048), (_copies_with_more_and_more_changes(), 20)],
+    ids=["varied", "one group in blocks"],
+)
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, texts, block_nodes):
+    monkeypatch.setattr(near_duplicate_module, "BLOCK_NODES", block_nodes)
     sets = []
     for text in texts:
         words = (text or "").lower().split()
