@@ -218,8 +218,9 @@ def validate_products(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, landing_root: str) -> DataFrame:
-    """All raw-dataset rules in one pass behind a schema check, with an overall result."""
-    return checks.quality_report(_wh(spark, landing_root).batched_orders())
+    """Rules for the feeds, landed order files and catalogue, one pass each, with an overall result."""
+    wh = _wh(spark, landing_root)
+    return checks.quality_report(wh.batched_orders(), wh.landing.order_events(), wh.scanned_products())
 
 
 def reconcile_counts(spark: SparkSession, landing_root: str) -> DataFrame:

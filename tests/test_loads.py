@@ -7,7 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from gemline import jobs
+from gemline.plans import checks
 from gemline.plans.expected_sql import TABLES
+from gemline.plans.warehouse import Warehouse
 from gemline.schemas import FEED_FIELDS
 from tests.compare import diff_counts, duck
 
@@ -106,3 +108,14 @@ def test_quality_report_overall_row(spark, sf_small):
     failing = report.filter((F.col("check") != "all_passed") & (F.col("status") != "passed")).count()
     assert overall["observed"] == failing
     assert overall["status"] == ("passed" if failing == 0 else "failed")
+
+
+def test_quality_report_finds_a_defect_in_each_table(spark, sf_small):
+    # Made-up defects for the test.
+    events = spark.createDataFrame([("a", '{"orderId": "1"'), ("b", '{"submittedAt": "soon"}')], "file_path string, body string")
+    products = spark.createDataFrame([("p", -1.0), (None, None)], "product_id string, price double")
+    raw = Warehouse.open(spark, sf_small).batched_orders().withColumn("order_id", F.lit(" x"))
+    report = {(r["check"], r["subject"]): r["observed"] for r in checks.quality_report(raw, events, products).collect()}
+    assert report["padding", "order_id"] > 0
+    assert [report[name, "order_events"] for name in ("readable", "order_id", "submitted_at")] == [1, 1, 1]
+    assert [report[name, "catalog_xml"] for name in ("product_id", "priced", "negative_price")] == [1, 1, 1]
