@@ -17,9 +17,6 @@ from gemline.llm.packing import pack
 from gemline.llm.stored import stored
 from gemline.operators.joins import small_side
 
-#: A document stays if its language is found with at least this score.
-LANGUAGE_SCORE = 0.25
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, given their text and source."""
@@ -28,10 +25,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told from their text."""
+    """Documents whose text is like the others in one of the languages of the corpus."""
     found = language.identify_languages(docs, language.train(docs))
-    unclear = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LANGUAGE_SCORE)
-    rejected = stored(found.filter(unclear).select("doc_id").distinct(), "rejected-languages")
+    rejected = stored(found.filter(~F.col("alike")).select("doc_id").distinct(), "rejected-languages")
     return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
 
 

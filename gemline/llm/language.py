@@ -21,17 +21,22 @@ FAMILIES = {
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 
 UNKNOWN = "und"
-#: Hashed byte trigrams of the text in lower case.
+#: Hashed byte trigrams of the text in lower case, with one space for all that stands between words.
 FEATURES = 1 << 13
 #: Labelled texts to learn from, for each language, and the longest of them in characters.
 EXAMPLES, EXAMPLE_CHARS = 700, 20_000
 #: Bytes that are looked at together, which bounds memory for very long texts.
 SEGMENT = 1 << 20
+#: Share of random bytes that is mixed into what is learned of a language, for features that it has not shown yet.
+SMOOTHING = 0.02
+#: Each byte, with a space for digits, punctuation and all else in ASCII that is no letter.
+_LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
 def _trigrams(text: str) -> Iterator[np.ndarray]:
     """Feature numbers of all byte trigrams, a segment at a time."""
-    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    data = _LETTERS[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
+    data = data[np.append(True, (data[1:] != 32) | (data[:-1] != 32))]
     for start in range(0, len(data) - 2, SEGMENT):
         part = data[start : start + SEGMENT + 2].astype(np.uint32)
         code = (part[:-2] << np.uint32(16)) | (part[1:-1] << np.uint32(8)) | part[2:]
@@ -85,6 +90,28 @@ class Votes:
         return self.classes[best], float(1 / (1 + np.exp(-4 * least[best])))
 
 
+def _likelihood(spread: np.ndarray) -> np.ndarray:
+    """Logarithm of how much likelier each feature is in texts like these than in random bytes."""
+    chance = spread.mean(0, dtype=np.float64) * FEATURES + SMOOTHING
+    return np.log(chance / (1 + SMOOTHING))
+
+
+def _least_likelihood(spread: np.ndarray) -> float:
+    """The mean likelihood that a text needs to count as one of a language, given its learned texts.
+
+    Each half of the texts is held out once and measured by the other half. The
+    limit is half of their median, or lower where more than one in a hundred
+    would miss that. It is not below that of random bytes, which mislabelled
+    texts could bring about, unless half of the texts are.
+    """
+    halves = spread[::2], spread[1::2]
+    if not len(halves[1]):
+        return 0.0
+    held_out = np.concatenate([halves[0] @ _likelihood(halves[1]), halves[1] @ _likelihood(halves[0])])
+    middle, lowest = np.quantile(held_out, [0.5, 0.01])
+    return float(max(0, min(middle / 2, lowest)) if middle > 0 else lowest)
+
+
 class LanguageModel:
     """Predicts one of the languages that it has learned from labelled texts."""
 
@@ -99,19 +126,30 @@ class LanguageModel:
             self.within[family] = len(self.levels)
             self.levels.append(Votes((spread * scale)[families == family], labels[families == family]))
         stacked = np.concatenate([level.weights for level in self.levels]) * scale
-        self.table = np.ascontiguousarray(stacked.T.astype(np.float32))
-        self.cuts = np.cumsum([len(level.pairs) for level in self.levels])[:-1]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score of a text; ``und`` and 0 without any letter."""
+        learned = {code: spread[labels == code] for code in sorted(set(languages))}
+        likelihoods = {code: _likelihood(texts) for code, texts in learned.items()}
+        self.least = {code: _least_likelihood(texts) for code, texts in learned.items()}
+        self.noise = {code: float((learned[code].mean(0) @ (seen**2)) ** 0.5) for code, seen in likelihoods.items()}
+        self.place = {code: k for k, code in enumerate(learned)}
+        self.table = np.ascontiguousarray(np.concatenate([stacked, list(likelihoods.values())]).T.astype(np.float32))
+        self.cuts = np.cumsum([len(level.pairs) for level in self.levels])
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language and score of a text, and whether it is like the learned texts of that language.
+
+        ``und``, 0 and false without any letter. The score compares the learned
+        languages only, so a text in any other can have a high one. A short
+        text may be less alike, by as much as chance explains.
+        """
         if not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         counts = sum(np.bincount(found, minlength=FEATURES) for found in _trigrams(text))
-        margins = np.split(counts.astype(np.float32) @ self.table / counts.sum(), self.cuts)
+        *margins, likelihoods = np.split(counts.astype(np.float32) @ self.table / counts.sum(), self.cuts)
         family, sure = self.levels[0].choose(margins[0])
         level = self.within[family]
         language, surer = self.levels[level].choose(margins[level])
-        return language, sure * surer
+        chance = self.noise[language] / counts.sum() ** 0.5
+        return language, sure * surer, bool(likelihoods[self.place[language]] + chance >= self.least[language])
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", examples: int = EXAMPLES) -> LanguageModel | None:
@@ -134,22 +172,23 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", examples:
 def identify_languages(
     documents: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every row, from its whole text alone.
+    """``doc_id, lang_pred, score, alike`` of every row, from its whole text alone.
 
-    A null text and one without letters are ``und`` with score 0, and so is
-    every text if there is no model. Repeated rows stay.
+    ``alike`` is false for texts in a language that was not learned. A null
+    text and one without letters are ``und`` with score 0 and not alike, and so
+    is every text if there is no model. Repeated rows stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in batches:
-            found = [known.predict(text) if known else (UNKNOWN, 0.0) for text in batch["text"]]
-            columns = pd.DataFrame(found, columns=["lang_pred", "score"])
-            yield columns.assign(doc_id=batch["doc_id"].array)[["doc_id", "lang_pred", "score"]]
+            found = [known.predict(text) if known else (UNKNOWN, 0.0, False) for text in batch["text"]]
+            columns = pd.DataFrame(found, columns=["lang_pred", "score", "alike"])
+            yield columns.assign(doc_id=batch["doc_id"].array)[["doc_id", "lang_pred", "score", "alike"]]
 
     key = F.col(f"`{id_column}`").alias("doc_id")
     kind = documents.select(key).schema["doc_id"].dataType.simpleString()
     return documents.select(key, F.col(f"`{text_column}`").alias("text")).mapInPandas(
-        predict, f"doc_id {kind}, lang_pred string, score double"
+        predict, f"doc_id {kind}, lang_pred string, score double, alike boolean"
     )

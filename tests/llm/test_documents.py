@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gemline.llm import language, quality
 from gemline.llm import near_duplicates as near_duplicate_module
 from gemline.llm.known_licences import TEXTS
@@ -129,8 +130,25 @@ def test_languages_of_held_out_documents(spark, sf_medium):
     model = language.train(documents.filter("doc_id % 4 <> 0"))
     found = language.identify_languages(documents.filter("doc_id % 4 = 0"), model).join(documents, "doc_id")
     assert found.filter("lang = lang_pred").count() >= 0.97 * found.count()
+    assert found.filter("alike").count() >= 0.99 * found.count()
     odd = language.identify_languages(_documents(spark, [None, "", "123 !?"]), model).collect()
-    assert [(r["lang_pred"], r["score"]) for r in odd] == [("und", 0.0)] * 3
+    assert [(r["lang_pred"], r["score"], r["alike"]) for r in odd] == [("und", 0.0, False)] * 3
+
+
+def test_corpus_keeps_only_texts_in_its_languages(spark, sf_medium):
+    documents = spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for this test: sentences in languages that the corpus does not have, and random letters.
+    others = [
+        "De kinderen spelen in het park terwijl hun ouders op een bankje zitten en over het weer praten.",
+        "La casa editrice ha pubblicato un nuovo libro sulla storia della città, e molti lo hanno già letto.",
+        "Wczoraj wieczorem poszliśmy do kina, ale film był tak nudny, że wyszliśmy przed końcem.",
+        "Το βιβλίο βρίσκεται πάνω στο τραπέζι δίπλα στο παράθυρο.",
+        "xqzv kjwpt qqmrb zzgh vbnxk wqpl jhgtr mnbvcx plkq zxcvq wrtpsd fghjk",
+    ]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(others)], documents.schema)
+    kept = corpus_pipeline.documents_in_known_languages(spark, documents.unionByName(added), sf_medium)
+    assert kept.filter("doc_id < 0").count() == 0
+    assert kept.count() >= 0.99 * documents.count()
 
 
 def test_quality_of_held_out_documents(spark, sf_medium):
