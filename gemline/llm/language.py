@@ -23,7 +23,7 @@ _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNKNOWN = "und"
 #: Hashed byte trigrams of the text in lower case, with one space for all that stands between words.
 FEATURES = 1 << 13
-#: Labelled texts to learn from, for each language, and the longest of them in characters.
+#: Labelled texts to learn from, for each language, and how many characters of each at most.
 EXAMPLES, EXAMPLE_CHARS = 700, 20_000
 #: Bytes that are looked at together, which bounds memory for very long texts.
 SEGMENT = 1 << 20
@@ -155,16 +155,26 @@ class LanguageModel:
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", examples: int = EXAMPLES) -> LanguageModel | None:
     """Learns from about ``examples`` distinct texts of each language, chosen by a hash of the text.
 
-    Only texts of up to ``EXAMPLE_CHARS`` characters with a language take part,
-    which bounds what the driver holds; there must be no more than a few
-    hundred languages. None without such a text.
+    Texts of more than ``EXAMPLE_CHARS`` characters take part where a language
+    has too few short ones, with so many characters from their first letter on.
+    This bounds what the driver holds; there must be no more than a few hundred
+    languages. None without a text that has a letter and a language.
     """
-    known = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).filter(
-        F.col("lang").isNotNull() & F.length("text").between(1, EXAMPLE_CHARS) & F.col("text").rlike(r"\p{L}")
-    )
-    counts = known.groupBy("lang").count().withColumn("share", examples / F.col("count"))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    rows = known.join(F.broadcast(counts), "lang").filter(chosen).select("text", "lang").distinct().collect()
+    column = F.col(f"`{text}`")
+    known = labelled.select(
+        column.alias("text"),
+        F.col(f"`{lang}`").alias("lang"),
+        F.xxhash64(column).alias("hash"),
+        (F.length(column) > EXAMPLE_CHARS).alias("long"),
+    ).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    distinct = known.select("lang", "hash", "long").distinct().groupBy("lang")
+    counts = distinct.agg(F.count_if(~F.col("long")).alias("short_texts"), F.count_if("long").alias("long_texts"))
+    wanted = F.when(F.col("long"), examples - F.col("short_texts")).otherwise(examples)
+    share = wanted / F.when(F.col("long"), F.col("long_texts")).otherwise(F.col("short_texts"))
+    chosen = F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)
+    start = F.when(F.col("long"), F.regexp_instr("text", F.lit(r"\p{L}"))).otherwise(1)
+    excerpt = F.substring("text", start, F.lit(EXAMPLE_CHARS)).alias("text")
+    rows = known.join(F.broadcast(counts), "lang").filter(chosen).select(excerpt, "lang").distinct().collect()
     rows.sort(key=lambda r: (r.lang, r.text))
     return LanguageModel([r.text for r in rows], [r.lang for r in rows]) if rows else None
 

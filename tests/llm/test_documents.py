@@ -135,6 +135,18 @@ def test_languages_of_held_out_documents(spark, sf_medium):
     assert [(r["lang_pred"], r["score"], r["alike"]) for r in odd] == [("und", 0.0, False)] * 3
 
 
+def test_languages_are_learned_from_distinct_and_from_long_texts(spark, monkeypatch):
+    # Made up for this test: 40 English texts beside a thousand copies of one, and a single German text, which is long.
+    english = [f"the weather of the {word} was good and they went there" for word in map(chr, range(192, 232))]
+    german = "0 " * language.EXAMPLE_CHARS + "das Wetter ist schön und die Kinder spielen im Garten " * 10
+    rows = [(text, "en") for text in [*english, *["this one has been copied often"] * 1000]] + [(german, "de")]
+    learned = []
+    monkeypatch.setattr(language, "LanguageModel", lambda texts, languages: learned.extend(zip(languages, texts, strict=True)))
+    language.train(spark.createDataFrame(rows, "text string, lang string"), examples=41)
+    assert [code for code, _ in learned] == ["de"] + ["en"] * 41
+    assert learned[0][1].startswith("das Wetter")
+
+
 def test_corpus_keeps_only_texts_in_its_languages(spark, sf_medium):
     documents = spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "text", "lang")
     # Made up for this test: sentences in languages that the corpus does not have, and random letters.
