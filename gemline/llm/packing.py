@@ -1,11 +1,12 @@
 """Mixture-controlled packing of documents into token sequences of fixed length.
 
-Every source is a queue of tokens. A deficit round-robin serves all queues in
-each window of one sequence: a queue earns its target share of the window and
-spends it in turns of a fixed number of tokens, carrying what is left to the
-next window. What a queue has sent after any number of windows therefore
-follows from its length alone, so each partition places its documents by
-itself, without waiting for the ones before it.
+Every source is a queue of tokens, however many there are. The output is made of
+windows of one sequence each, and every queue spends its share of the tokens
+evenly over all windows, in turns of a fixed number of tokens at most. A turn
+goes to the window where one point of its own stretch falls when the queue is
+spread over all windows. It therefore follows from the place of the turn and the
+length of its queue alone. The point differs from source to source, so that
+sources of a single turn spread over all windows too.
 """
 
 from __future__ import annotations
@@ -26,35 +27,8 @@ from gemline.llm.tokens import WordTokenizer
 from gemline.operators.joins import small_side
 
 LENGTH, TURN = 4096, 256
-#: Queues at most; more sources than this share queues by a hash of their name.
-QUEUES = 1000
-#: Fractions of a turn that a queue earns in a window are multiples of one in so many (as a power of two).
-FRACTION = 20
-
-
-class Schedule:
-    """Where the token at each place of each queue goes, for queues of known lengths."""
-
-    def __init__(self, tokens: np.ndarray, length: int, turn: int) -> None:
-        self.tokens, self.turn = tokens, turn
-        self.windows = max(1, int(tokens.sum()) // length)
-        turns = -(-tokens // turn)
-        self.earned = np.maximum(1, -(-(turns << FRACTION) // self.windows))
-
-    def _sent(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens that each queue has sent after so many windows, one row for each number."""
-        return np.minimum(self.tokens, self.turn * ((windows[:, None] * self.earned) >> FRACTION))
-
-    def place(self, queue: int, start: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cuts a stretch of a queue by windows: starts within the queue, and their places in the output."""
-        first, last = start // self.turn, (start + length - 1) // self.turn
-        turns = np.arange(first, last + 1)
-        windows = -(-((turns + 1) << FRACTION) // self.earned[queue]) - 1
-        new = np.append(True, windows[1:] != windows[:-1])
-        windows, starts = windows[new], np.maximum(turns[new] * self.turn, start)
-        before, after = self._sent(windows), self._sent(windows + 1)
-        ahead = after[:, :queue].sum(1) + before[:, queue:].sum(1)
-        return starts, ahead + starts - before[:, queue]
+#: Stretches of windows at most that are laid out independently; the driver holds the length of each.
+STRETCHES = 4096
 
 
 def sequence_starts(total: int, length: int) -> np.ndarray:
@@ -69,33 +43,26 @@ def sequence_starts(total: int, length: int) -> np.ndarray:
     return np.array([*starts, total], np.int64)
 
 
-def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Token ids of every document and its place in the part of its queue that its partition holds."""
+def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, turn: int) -> DataFrame:
+    """Token ids in turns, and the place of each in the part of its queue that its partition holds."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, part = WordTokenizer(tokenizer_file), TaskContext.get().partitionId()
-        ahead: dict[int, int] = defaultdict(int)
+        ahead: dict[str, int] = defaultdict(int)
         end = np.array([end_id], "<u2").tobytes()
         for batch in batches:
-            ids = [encoded + end for encoded in tokenizer.encode(batch["text"])]
-            places = []
-            for queue, data in zip(batch["queue"], ids, strict=True):
-                places.append(ahead[queue])
-                ahead[queue] += len(data) // 2
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "queue": batch["queue"], "part": part, "ahead": places, "ids": ids}
-            )
-
-    return documents.mapInPandas(encode, "doc_id long, queue int, part int, ahead long, ids binary")
-
+            rows = []
+            for doc_id, source, encoded in zip(batch["doc_id"], batch["source"], tokenizer.encode(batch["text"]), strict=True):
+                ids, begin = encoded + end, 0
+                n = len(ids) // 2
+                while begin < n:
+                    size = min(turn - ahead[source] % turn, n - begin)
+                    rows.append((doc_id, source, part, ahead[source], begin, size, n, ids[2 * begin : 2 * (begin + size)]))
+                    begin, ahead[source] = begin + size, ahead[source] + size
+            yield pd.DataFrame(rows, columns=["doc_id", "source", "part", "ahead", "begin", "size", "doc_tokens", "ids"])
 
-def _queue(documents: DataFrame, source: str) -> DataFrame:
-    """Numbers the sources; a null source is a source of its own."""
-    name = F.coalesce(F.col(f"`{source}`").cast("string"), F.lit(""))
-    names = [r[0] for r in documents.select(name).distinct().limit(QUEUES + 1).collect()]
-    if len(names) > QUEUES:
-        return F.pmod(F.xxhash64(name), F.lit(QUEUES)).cast("int")
-    return F.coalesce(F.array_position(F.array(*map(F.lit, sorted(names))), name) - 1, F.lit(0)).cast("int")
+    schema = "doc_id long, source string, part int, ahead long, begin long, size long, doc_tokens long, ids binary"
+    return documents.mapInPandas(encode, schema)
 
 
 def pack(
@@ -122,40 +89,61 @@ def pack(
     texts = documents.select(
         F.col(f"`{id_column}`").cast("long").alias("doc_id"),
         F.col(f"`{text_column}`").alias("text"),
-        _queue(documents, source_column).alias("queue"),
+        F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit("")).alias("source"),
     )
-    tokens = stored(_tokenized(texts, path, end_id), "document-tokens")
-    parts = tokens.groupBy("queue", "part").agg(F.sum(F.octet_length("ids") / 2).cast("long").alias("n"))
-    parts = stored(parts, "queue-parts")
-    sizes = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    counts = np.array([sizes.get(queue, 0) for queue in range(max(sizes, default=0) + 1)], np.int64)
-    schedule, total = Schedule(counts, length, turn), int(counts.sum())
+    tokens = stored(_tokenized(texts, path, end_id, turn), "document-tokens")
+    parts = stored(tokens.groupBy("source", "part").agg(F.sum("size").alias("n")), "queue-parts")
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    windows = max(1, total // length)
+    stretches = min(windows, STRETCHES)
     short = sequence_starts(total, length)
 
+    queue = Window.partitionBy("source")
+    before = queue.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = parts.select(
+        "source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), F.sum("n").over(queue).alias("queued")
+    )
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    turns = (
+        tokens.join(small_side(earlier), ["source", "part"])
+        .withColumn("start", F.col("ahead") + F.col("earlier"))
+        .withColumn("window", F.floor((F.col("start") + point * F.col("size")) / F.col("queued") * windows))
+        .withColumn("window", F.least("window", F.lit(windows - 1)))
+        .withColumn("stretch", F.floor(F.col("window") * stretches / windows))
+    )
+    sizes = dict(turns.groupBy("stretch").agg(F.sum("size")).collect())
+    stretch_starts = np.cumsum([0, *(sizes.get(k, 0) for k in range(stretches))]).tolist()
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, at, following, rows = -1, 0, None, []
         for batch in batches:
-            rows = []
-            for doc_id, queue, start, data in batch.itertuples(index=False):
-                ids, n = np.frombuffer(data, "<u2").astype("<u4"), len(data) // 2
-                starts, places = schedule.place(queue, start, n)
-                for begin, end, at in zip(starts - start, [*(starts[1:] - start), n], places, strict=True):
-                    while begin < end:
-                        if at < short[0]:
-                            sequence, offset = divmod(at, length)
-                            room = length - offset
-                        else:
-                            k = int(np.searchsorted(short, at, "right")) - 1
-                            sequence, offset, room = short[0] // length + k, at - short[k], short[k + 1] - at
-                        size = min(room, end - begin)
-                        check = zlib.crc32(ids[begin : begin + size])
-                        rows.append((doc_id, begin, size, check, n, sequence, offset))
-                        begin, at = begin + size, at + size
-            yield pd.DataFrame(rows, columns=names)
+            for stretch, source, start, doc_id, begin, n, data in batch.itertuples(index=False):
+                if stretch != current:
+                    current, at, following = stretch, stretch_starts[stretch], None
+                ids, done = np.frombuffer(data, "<u2").astype("<u4"), 0
+                continues = begin > 0 and following == (source, start)
+                while done < len(ids):
+                    if at < short[0]:
+                        sequence, offset = divmod(at, length)
+                        room = length - offset
+                    else:
+                        k = int(np.searchsorted(short, at, "right")) - 1
+                        sequence, offset, room = short[0] // length + k, at - short[k], short[k + 1] - at
+                    size = min(room, len(ids) - done)
+                    piece = ids[done : done + size]
+                    if continues and done == 0 and offset > 0:
+                        _, first, so_far, check, *rest = rows.pop()
+                        rows.append((doc_id, first, so_far + size, zlib.crc32(piece, check), *rest))
+                    else:
+                        rows.append((doc_id, begin + done, size, zlib.crc32(piece), n, sequence, offset))
+                    done, at = done + size, at + size
+                following = source, start + len(ids)
+            yield pd.DataFrame(rows[:-1], columns=names)
+            rows = rows[-1:]
+        yield pd.DataFrame(rows, columns=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = parts.select("queue", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    placed = tokens.join(small_side(earlier), ["queue", "part"]).select(
-        "doc_id", "queue", (F.col("ahead") + F.col("earlier")).alias("start"), "ids"
+    in_order = turns.repartition("stretch").sortWithinPartitions("stretch", "window", "source", "start")
+    return in_order.select("stretch", "source", "start", "doc_id", "begin", "doc_tokens", "ids").mapInPandas(
+        place, ", ".join(f"{name} long" for name in names)
     )
-    return placed.mapInPandas(place, ", ".join(f"{name} long" for name in names))

@@ -102,6 +102,23 @@ def test_packing_places_every_token_once(spark):
     assert pack(_documents(spark, []), path).collect() == []
 
 
+def test_packing_spreads_each_of_many_sources_over_all_windows(spark):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    large = [("large", 40), ("larger", 80)]
+    sources = [source for source, n in large for _ in range(n)] + [f"small{i}" for i in range(1500)]
+    texts = ["word " * (199 if source.startswith("large") else 15) for source in sources]
+    rows = spark.createDataFrame(list(zip(range(len(texts)), texts, sources, strict=True)), "doc_id long, text string, source string")
+    pieces = pack(rows.coalesce(1), path, length=2048, turn=64).collect()
+    total, quarters = sum(p["length"] for p in pieces), {}
+    for piece in pieces:
+        source = sources[piece["doc_id"]][:6].rstrip("0123456789")
+        quarter = 4 * (2048 * piece["sequence_id"] + piece["offset"]) // total
+        quarters.setdefault(source, [0] * 4)[min(3, quarter)] += piece["length"]
+    assert len(quarters) == 3
+    for counts in quarters.values():
+        assert min(counts) > 0.8 * sum(counts) / 4
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_file=path), PieceCodec(path)
