@@ -8,9 +8,6 @@ a line of its own is found as well. It runs as Spark SQL expressions only.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +31,7 @@ SPELLINGS = {
     "favour": "favor",
     "favourite": "favorite",
     "fulfil": "fulfill",
+    "https": "http",
     "initialise": "initialize",
     "judgement": "judgment",
     "labour": "labor",
@@ -50,14 +48,10 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-#: Every known text holds one of these in lower case, so a text without any needs no digest.
-ANCHORS = ("licens", "licenc", "permission")
 #: A line that names the holder and year of a copyright, which differ between copies.
 COPYRIGHT_LINE = r"(?m)^\W*copyright\s+(\(c\)|©|<?\[?(\d{4}|year|yyyy))[^\n]*$"
-
-
-def _anchored(text: Column) -> Column:
-    return functools.reduce(operator.or_, [F.lower(text).contains(anchor) for anchor in ANCHORS])
+#: The clause that names those whose names are not to be used, in canonical words.
+NAMES_CLAUSE = r"neither the names? of .{1,200}? nor the names of (its|their|the) contributors"
 
 
 def canonical(text: Column) -> Column:
@@ -66,7 +60,7 @@ def canonical(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(words)
+    return F.trim(F.regexp_replace(words, NAMES_CLAUSE, "neither the name of the copyright owner nor the names of its contributors"))
 
 
 def known_digests(documents: DataFrame, texts: dict[str, list[str]] = TEXTS) -> DataFrame:
@@ -85,17 +79,18 @@ def scan_licences(
     ``n_lines`` counts the lines that hold it. Null and empty texts, and texts
     without a known licence, give no row. Rows that repeat an id count as
     one document. ``known`` (licence, digest) is a table of licences, so it is
-    broadcast; the default has fewer than a hundred rows.
+    broadcast; the default has about a hundred rows.
     """
     known = known_digests(documents) if known is None else known
     text = F.col(f"`{text_column}`")
-    lines = F.filter(F.split(text, "\n"), _anchored)
+    lines = F.split(text, "\n")
     whole = F.struct(F.lit(True).alias("whole"), text.alias("text"))
     units = F.concat(F.array(whole), F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text"))))
+    # A digest that is never null is not computed a second time to look for nulls before the join.
+    digest = F.coalesce(F.sha2(canonical(F.col("unit.text")), 256), F.lit(""))
     return (
-        documents.filter(_anchored(text))
-        .select(F.col(f"`{id_column}`").alias("doc_id"), F.explode(units).alias("unit"))
-        .select("doc_id", "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest"))
+        documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.explode(units).alias("unit"))
+        .select("doc_id", "unit.whole", digest.alias("digest"))
         .join(F.broadcast(known), "digest")
         .groupBy("doc_id", "licence")
         .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))

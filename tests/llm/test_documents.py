@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ import corpus_pipeline
 from gemline.llm import language, quality
 from gemline.llm import near_duplicates as near_duplicate_module
 from gemline.llm.known_licences import TEXTS
-from gemline.llm.licence_scan import scan_licences
+from gemline.llm.licence_scan import known_digests, scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from gemline.llm.packing import pack
 from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
@@ -142,6 +143,22 @@ def test_licences_match_whole_texts_and_lines_in_any_spelling(spark):
     assert found == {(0, "MIT"): (True, 0), (1, "MIT"): (False, 1)}
 
 
+def test_licences_are_found_as_whole_texts(spark):
+    folder = resources.files("gemline.llm").joinpath("licences")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MPL-2.0", "Unlicense"]
+    texts = [f"Copyright (c) 2020, Somebody\n\n{folder.joinpath(f'{name}.txt').read_text('utf-8')}" for name in names]
+    texts[2] = texts[2].replace("the copyright holder nor", "Somebody nor")
+    found = scan_licences(_documents(spark, texts)).filter("whole_text").collect()
+    assert {(r["doc_id"], r["licence"]) for r in found} == set(enumerate(names))
+
+
+def test_licences_of_a_table_of_the_caller(spark):
+    texts = ["Do with this what you like.", "A story.\nDo with this what you like!"]
+    documents = _documents(spark, texts)
+    found = scan_licences(documents, known=known_digests(documents, {"own": texts[:1]})).collect()
+    assert {(r["doc_id"], r["whole_text"], r["n_lines"]) for r in found} == {(0, True, 1), (1, False, 1)}
+
+
 def test_languages_of_held_out_documents(spark, sf_medium):
     documents = spark.read.parquet(f"{sf_medium}/documents.parquet")
     model = language.train(documents.filter("doc_id % 4 <> 0"))
