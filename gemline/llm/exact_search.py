@@ -22,11 +22,11 @@ from gemline.llm.vector_blocks import (
     block_of,
     matrix,
     usable_vectors,
+    whole_products,
 )
 
 #: Cells in each component of an approximation, and exact vectors that are read at a time.
 CELLS, STEP = 64, 64
-_LONG = 1 << 63
 
 
 def _approximation(block: pd.DataFrame) -> pd.DataFrame:
@@ -40,15 +40,6 @@ def _approximation(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([[first["group"], first["block"], *(part.tobytes() for part in packed)]])
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; values beyond a long are cut to its range."""
-    most = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(query.astype(float)).sum())
-    if most < _LONG / 2:
-        return vectors @ query
-    exact = [sum(int(a) * int(b) for a, b in zip(row, query, strict=True)) for row in vectors]
-    return np.array([min(max(x, -_LONG), _LONG - 1) for x in exact], np.int64)
-
-
 def _search(k: int):
     def search(queries: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -71,7 +62,7 @@ def _search(k: int):
                 for start in range(0, len(left), STEP):
                     if start >= k and np.partition(scores, -k)[-k] > middle[left[start]] + slack:
                         break
-                    scores = np.append(scores, _products(exact[left[start : start + STEP]], query))
+                    scores = np.append(scores, whole_products(exact[left[start : start + STEP]], query))
                 near = ids[left[: len(scores)]]
                 best = np.lexsort((near, ~scores))[:k]
                 found.append((np.full(len(best), query_id), near[best], scores[best]))

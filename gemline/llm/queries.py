@@ -5,7 +5,7 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parq
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemline.llm import language, quality
@@ -16,6 +16,7 @@ from gemline.llm.near_duplicates import near_duplicates
 from gemline.llm.neighbour_search import nearest_neighbours
 from gemline.llm.packing import pack
 from gemline.llm.pieces import decode_pieces, encode_pieces
+from gemline.llm.source_mix import mix_sources
 from gemline.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -28,6 +29,8 @@ URL_RULES = (
 SHINGLE_WORDS = 4
 #: Every so many-th vector by id is a query.
 QUERY_STEP = 20
+#: Weights of the sources in order of their names, again and again, and the size of the mix against the corpus.
+SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +96,12 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_pieces(encoded)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), same.alias("lossless"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of given proportions, repeats included."""
+    documents = table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS) + 1)
+    weights = documents.select("source").distinct().withColumn("weight", weight)
+    return mix_sources(documents, weights, share=MIX_SHARE).select("doc_id", "size", "source_size", "target", "taken", "source", "first")

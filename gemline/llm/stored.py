@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gemline.session import shared_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder of its own for a table in parts; Spark makes it on the first write."""
+    return f"{shared_root(spark)}/gemline/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Writes ``df`` once and returns a reader of the written table.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs only its own tasks and nothing is computed twice. The files
-    stay until the folder in ``spark.checkpoint.dir`` is cleaned.
+    stay until the folder in ``spark.checkpoint.dir`` is cleaned. With ``by``,
+    each value of that column has a folder, and a filter on it reads no other.
     """
     spark = df.sparkSession
-    folder = f"{shared_root(spark)}/gemline/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    folder = new_folder(spark, name)
+    writer = df.write if by is None else df.write.partitionBy(by)
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

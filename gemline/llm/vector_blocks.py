@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block of queries and in a block of candidates, on average.
 QUERY_ROWS, CANDIDATE_ROWS = 1024, 4096
+_LONG = 1 << 63
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -63,6 +64,15 @@ def best_of_blocks(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def whole_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; values beyond a long are cut to its range."""
+    most = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(query.astype(float)).sum())
+    if most < _LONG / 2:
+        return vectors @ query
+    exact = [sum(int(a) * int(b) for a, b in zip(row, query, strict=True)) for row in vectors]
+    return np.array([min(max(x, -_LONG), _LONG - 1) for x in exact], np.int64)
+
+
 def all_blocks(blocks: int) -> Column:
     """One row for each of ``blocks`` block numbers."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
