@@ -18,9 +18,13 @@ HIDDEN = "head|script|style|noscript|template|svg|iframe|object|select|textarea|
 _CELLS, _TERMS = ("td", "th"), ("dt", "dd")
 _ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
+#: Attributes of a tag: a value in quotes may hold ">". Nothing is tried twice, so odd tags cost no more than others.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+#: A tag that is cut off ends with the page.
+_END = r"(?:>|\Z)"
 _TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{_ATTRIBUTES}{_END}.*?(?:</\1\s*+>|(?=<body\b)|\Z)|<[!?][^>]*+{_END}"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES}){_END}",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -85,6 +89,6 @@ def parse_page(page: str | None) -> tuple[list[Block], list[tuple[int, str]]]:
                         at = blocks[at].parent
                 blocks.append(Block(tag, at, token[4]))
                 at = len(blocks) - 1 if tag != "hr" else at
-    waiting.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[position:]))
+    waiting.append(page[position:])
     flush()
     return blocks, stretches

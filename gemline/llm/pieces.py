@@ -19,9 +19,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemline.llm.remembered import Remembered
+
 SPACE = "▁"
-#: Words and pairs of pieces that are remembered, at most, and the longest such word.
-REMEMBERED, WORD_CHARS = 1 << 20, 64
+#: Bytes that remembered words and pairs of pieces may take in a worker, about, and the longest such word.
+WORD_BYTES, PAIR_BYTES, WORD_CHARS = 128 << 20, 32 << 20, 64
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Letters and digits apart from marks. Few vocabularies join them; the superscript is an exception in some.
@@ -30,6 +32,10 @@ _PARTS = re.compile(f"{SPACE}*(?:{_LETTER}+|{_MARK}+)|{SPACE}+")
 _JOINED = re.compile(f"{_LETTER}{_MARK}|{_MARK}{_LETTER}")
 
 
+#: Scores of the merges that build a piece, and its first and last part before each of them.
+Steps = tuple[list[float], list[str], list[str]]
+
+
 class PieceCodec:
     """Encodes and decodes texts as the model's own library does, for BPE models with byte pieces."""
 
@@ -50,41 +56,74 @@ class PieceCodec:
             self.written[i] = bytes([byte])
         # No piece goes on behind a word, so words are split one by one; most models allow smaller parts.
         self.units = _WORDS if any(map(_JOINED.search, self.ids)) else _PARTS
-        self.known: dict[str, bytes] = {}
-        self.ends: dict[str, str] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Splits a short text by merging its best pair again and again, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _stays(self, before: str, piece: str) -> bool:
-        """Whether merging leaves the two pieces as they are."""
-        if len(self.apart) >= REMEMBERED:
-            self.apart = {}
-        stays = self.apart[before, piece] = self._merged(before + piece) == [part for part in (before, piece) if part]
+        # Ids of words, and whether two pieces stay apart.
+        self.known, self.apart = Remembered(WORD_BYTES), Remembered(PAIR_BYTES)
+        self.steps: dict[str, Steps | None] = {}
+
+    def _steps(self, piece: str) -> Steps | None:
+        """How merging builds a piece from its characters, the best pair first, the leftmost of equals."""
+        if piece not in self.steps:
+            parts, scores, firsts, lasts = list(piece), [], [piece[:1]], [piece[-1:]]
+            while len(parts) > 1:
+                pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+                scores.append(max(pairs))
+                if scores[-1] == -np.inf:
+                    break
+                at = pairs.index(scores[-1])
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                firsts.append(parts[0])
+                lasts.append(parts[-1])
+            self.steps[piece] = ([*scores, -np.inf], firsts, lasts) if len(parts) < 2 else None
+        return self.steps[piece]
+
+    def _stays(self, before: str, piece: str, pair: str) -> bool:
+        """Whether merging leaves the two pieces as they are; ``pair`` is the key to remember it by."""
+        stays = self.apart.get(pair)
+        if stays is None:
+            stays = self._built_apart(self._steps(before), self._steps(piece))
+            self.apart.add(pair, stays)
         return stays
 
+    def _built_apart(self, left: Steps | None, right: Steps | None) -> bool:
+        """Builds two pieces side by side, the better step first.
+
+        They stay apart if joining their ends is never the best step.
+        """
+        if left is None or right is None:
+            return False
+        (of_left, _, lasts), (of_right, firsts, _), known = left, right, self.scores
+        i = j = 0
+        while True:
+            a, b, across = of_left[i], of_right[j], known.get(lasts[i] + firsts[j]) if lasts[i] else None
+            if across is not None and across > a and across >= b:
+                return False
+            if a >= b:
+                if a == -np.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
+
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of a text in which blanks are already written as ``SPACE``."""
         # Last piece of the valid path to each position from ``committed`` on.
-        last, committed = [""], 0
+        last, committed, longest, ids, apart = [""], 0, self.longest, self.ids, self.apart
         for end in range(1, len(text) + 1):
-            beginning = text[:end] if end <= WORD_CHARS else ""
-            piece = self.ends.get(beginning) or self._last_piece(text, end, committed, last)
-            if beginning:
-                self.ends[beginning] = piece
+            for start in range(max(committed, end - longest), end):
+                piece = text[start:end]
+                if piece in ids or end - start == 1:
+                    before = last[start - committed]
+                    pair = f"{before} {piece}"
+                    stays = apart.recent.get(pair)
+                    if stays is None:
+                        stays = self._stays(before, piece, pair)
+                    if stays:
+                        break
+            else:
+                raise ValueError(f"the model cannot split {text[committed:end]!r}")
             last.append(piece)
-            if end - committed >= 4 * self.longest:
-                alive = set(range(end - self.longest + 1, end + 1))
+            if end - committed >= 4 * longest:
+                alive = set(range(end - longest + 1, end + 1))
                 while len(alive) > 1:
                     ahead = max(alive)
                     alive.remove(ahead)
@@ -94,17 +133,6 @@ class PieceCodec:
                 last, committed = last[shared - committed :], shared
         yield from self._path(last, len(text) - committed)
 
-    def _last_piece(self, text: str, end: int, committed: int, last: list[str]) -> str:
-        """The one piece that ends here and stays apart from the piece before it."""
-        for start in range(end - 1, max(committed, end - self.longest) - 1, -1):
-            piece = text[start:end]
-            if piece in self.ids or end - start == 1:
-                before = last[start - committed]
-                stays = self.apart.get((before, piece))
-                if self._stays(before, piece) if stays is None else stays:
-                    return piece
-        raise ValueError(f"the model cannot split {text[committed:end]!r}")
-
     @staticmethod
     def _path(last: list[str], at: int) -> list[str]:
         """The pieces that lead to a position, by following the last ones back."""
@@ -123,9 +151,7 @@ class PieceCodec:
                 found.extend([known] if known is not None else [self.byte_ids[byte] for byte in piece.encode("utf-8", "replace")])
             ids = np.array(found, "<i4").tobytes()
             if len(unit) <= WORD_CHARS:
-                if len(self.known) >= REMEMBERED or len(self.ends) >= 2 * REMEMBERED:
-                    self.known, self.ends = {}, {}
-                self.known[unit] = ids
+                self.known.add(unit, ids)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -133,7 +159,8 @@ class PieceCodec:
         if not text:
             return np.empty(0, np.int32)
         units = self.units.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self._unit, units)), "<i4")
+        found = list(map(self.known.recent.get, units))
+        return np.frombuffer(b"".join([self._unit(unit) if ids is None else ids for unit, ids in zip(units, found, strict=True)]), "<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids, without the blank that encoding puts in front."""

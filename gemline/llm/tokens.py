@@ -8,8 +8,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words, and parts of words, whose ids are remembered, at most.
-REMEMBERED = 1 << 20
+from gemline.llm.remembered import Remembered
+
+#: Bytes that the ids of words, and those of parts of words, may take in a worker, about.
+WORD_BYTES, PART_BYTES = 64 << 20, 32 << 20
 #: Longer words are not remembered.
 WORD_CHARS = 64
 
@@ -35,8 +37,7 @@ class WordTokenizer:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the tokenizer has more than 65,536 ids")
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.known, self.parts = Remembered(WORD_BYTES), Remembered(PART_BYTES)
         # Plain words may go straight to the vocabulary's merges, where the tokenizer treats them so.
         self.direct = all(self._plain(*_PLAIN.fullmatch(word).groups()) == self._full(word) for word in _PROBE)
 
@@ -47,29 +48,28 @@ class WordTokenizer:
         ids = self.parts.get(part)
         if ids is None:
             written = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = np.array([token.id for token in self.model.tokenize(written)], "<u2").tobytes()
-            if len(self.parts) >= REMEMBERED:
-                self.parts = {"": b""}
-            self.parts[part] = ids
+            ids = np.array([token.id for token in self.model.tokenize(written)], "<u2").tobytes() if part else b""
+            self.parts.add(part, ids)
         return ids
 
     def _plain(self, letters: str, marks: str) -> bytes:
         return self._part(letters.lower()) + self._part(marks)
 
     def _learn(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is not None:
+            return ids
         plain = _PLAIN.fullmatch(word) if self.direct else None
         ids = self._plain(*plain.groups()) if plain else self._full(word)
         if len(word) <= WORD_CHARS:
-            if len(self.known) >= REMEMBERED:
-                self.known = {"": b""}
-            self.known[word] = ids
+            self.known.add(word, ids)
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or blank one."""
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
-            found = list(map(self.known.get, words))
+            found = list(map(self.known.recent.get, words))
             if None in found:
                 found = [self._learn(word) if ids is None else ids for word, ids in zip(words, found, strict=True)]
             yield b"".join(found)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Bytes hashed at a time; longer texts are cut between words.
-BUFFER_BYTES = 1 << 20
+BUFFER_BYTES = 1 << 18
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _SPACE = np.zeros(256, bool)

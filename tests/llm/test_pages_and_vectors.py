@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from gemline.llm.exact_search import exact_top_k
-from gemline.llm.main_text import extract_main_text
+from gemline.llm.main_text import _chances, extract_main_text
 from gemline.llm.neighbour_search import nearest_neighbours
+from gemline.llm.page_tree import parse_page
 from gemline.llm.url_filter import Rule, judge_urls
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -74,3 +77,27 @@ def test_longest_rule_decides_and_the_model_judges_the_rest(spark):
         4: ("", "", None, "allow"),
         5: ("", "", None, "allow"),
     }
+
+
+def test_tags_that_never_end_take_no_time():
+    attributes = " a='b' c=\"d>\" e" * 1000
+    pages = [f"<p>text<div{attributes}", f"<p>text<script{attributes}", "<p>text" + "<a " * 100_000, "<p>text<b c=\"" + "= ' " * 100_001]
+    start = time.process_time()
+    assert [parse_page(page)[1] for page in pages] == [[(1, "text")]] * 4
+    assert time.process_time() - start < 2
+    assert parse_page("<p title='a>b' x\"y>in</p \">out")[1] == [(1, "in"), (0, "out")]
+
+
+def test_chances_equal_a_sum_over_all_ways_to_keep_blocks():
+    odds, parents, potentials = [0.5, 3.0, 0.2, 1.5, 4.0], [-1, 0, 0, 1, 1], [[0.9, 0.1], [0.3, 0.7]]
+    total, kept = 0.0, [0.0] * 5
+    for way in itertools.product((0, 1), repeat=5):
+        weight = math.prod(o if on else 1 for o, on in zip(odds, way, strict=True))
+        weight *= math.prod(potentials[way[p]][on] for p, on in zip(parents, way, strict=True) if p >= 0)
+        total += weight
+        kept = [k + weight * on for k, on in zip(kept, way, strict=True)]
+    assert np.allclose(_chances(odds, parents, potentials), [k / total for k in kept])
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "html string")).collect() == []
