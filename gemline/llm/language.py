@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemline.llm.stored import use_small_batches
+
 #: Language families by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
@@ -188,6 +190,7 @@ def identify_languages(
     text and one without letters are ``und`` with score 0 and not alike, and so
     is every text if there is no model. Repeated rows stay.
     """
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gemline.llm.components import joined_components
 from gemline.llm.sketching import band_keys, linked, shingle_set, sketch
-from gemline.llm.stored import stored
+from gemline.llm.stored import stored, use_small_batches
 from gemline.llm.word_hashes import word_hashes
 from gemline.operators.joins import small_side
 
@@ -177,6 +177,7 @@ def near_duplicates(
     an id keep their number. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    use_small_batches(documents.sparkSession)
     profiles = stored(_profiles(texts, width), "shingle-profiles")
     copies = profiles.filter("digest is not null").groupBy("digest")
     nodes = copies.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands"))

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gemline.llm.stored import stored
+from gemline.llm.stored import stored, use_small_batches
 from gemline.llm.tokens import WordTokenizer
 from gemline.operators.joins import small_side
 
@@ -91,6 +91,7 @@ def pack(
         F.col(f"`{text_column}`").alias("text"),
         F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit("")).alias("source"),
     )
+    use_small_batches(documents.sparkSession)
     tokens = stored(_tokenized(texts, path, end_id, turn), "document-tokens")
     parts = stored(tokens.groupBy("source", "part").agg(F.sum("size").alias("n")), "queue-parts")
     total = parts.agg(F.sum("n")).first()[0] or 0

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemline.llm.remembered import Remembered
+from gemline.llm.stored import use_small_batches
 
 SPACE = "▁"
 #: Bytes that remembered words and pairs of pieces may take in a worker, about, and the longest such word.
-WORD_BYTES, PAIR_BYTES, WORD_CHARS = 128 << 20, 32 << 20, 64
+WORD_BYTES, PAIR_BYTES, WORD_CHARS = 96 << 20, 32 << 20, 64
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Letters and digits apart from marks. Few vocabularies join them; the superscript is an exception in some.
@@ -171,25 +172,37 @@ def _model_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(documents: DataFrame, text: str = "text", ids: str = "ids", model_file: str | None = None) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, text: str = "text", ids: str = "ids", model_file: str | None = None, decoded: str | None = None
+) -> DataFrame:
     """Adds the piece ids of every whole text; null and empty texts have none.
 
-    A column that is already named ``ids`` is replaced. The model defaults to
+    With ``decoded``, the text that the ids give back is added in the same pass.
+    Columns that are already named so are replaced. The model defaults to
     ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
     """
     path = _model_file(model_file)
+    use_small_batches(documents.sparkSession)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = PieceCodec(path)
         for batch in batches:
-            yield pd.Series([codec.encode(value) for value in batch], dtype=object)
+            found = [codec.encode(value) for value in batch]
+            columns = {"ids": found}
+            if decoded:
+                columns["text"] = [codec.decode(value.tolist()) for value in found]
+            yield pd.DataFrame(columns)
 
-    return documents.withColumn(ids, F.pandas_udf(encode, "array<int>")(F.col(f"`{text}`")))
+    schema = "ids array<int>, text string" if decoded else "ids array<int>"
+    both = documents.withColumn("_pieces", F.pandas_udf(encode, schema)(F.col(f"`{text}`")))
+    added = {ids: F.col("_pieces.ids")} | ({decoded: F.col("_pieces.text")} if decoded else {})
+    return both.withColumns(added).drop("_pieces")
 
 
 def decode_pieces(encoded: DataFrame, ids: str = "ids", text: str = "decoded", model_file: str | None = None) -> DataFrame:
     """Adds the text of every list of piece ids; a null list gives an empty text."""
     path = _model_file(model_file)
+    use_small_batches(encoded.sparkSession)
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(path)

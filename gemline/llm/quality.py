@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemline.llm.stored import stored
+from gemline.llm.stored import stored, use_small_batches
 from gemline.llm.word_hashes import word_hashes
 from gemline.operators.joins import small_side
 
@@ -124,6 +124,7 @@ def judge_quality(documents: DataFrame, classifier: TextClassifier, threshold: f
     no record, so the text decides alone. Null and empty texts are rejected.
     Columns of the input with these names are replaced; repeated rows stay.
     """
+    use_small_batches(documents.sparkSession)
     chance = F.pandas_udf(lambda texts: pd.Series(classifier.chance(texts)), "double")
     added = ("text_score", "site_score", "score", "good")
     plain = documents.drop(*added)

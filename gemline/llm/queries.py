@@ -15,7 +15,7 @@ from gemline.llm.main_text import extract_main_text
 from gemline.llm.near_duplicates import near_duplicates
 from gemline.llm.neighbour_search import nearest_neighbours
 from gemline.llm.packing import pack
-from gemline.llm.pieces import decode_pieces, encode_pieces
+from gemline.llm.pieces import encode_pieces
 from gemline.llm.source_mix import mix_sources
 from gemline.llm.url_filter import Rule, judge_urls
 
@@ -92,8 +92,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, as number and hash, and whether decoding gives its text back."""
-    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"))
-    decoded = decode_pieces(encoded)
+    decoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), same.alias("lossless"))
 

@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gemline.session import shared_root
 
+#: Rows that go to a Python worker at a time. Spark's default of 10,000 long texts takes hundreds of megabytes there.
+BATCH_ROWS = 500
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lowers the session's number of rows for each Arrow batch to one that suits whole texts."""
+    if int(spark.conf.get(_BATCH_CONF, "10000")) > BATCH_ROWS:
+        spark.conf.set(_BATCH_CONF, str(BATCH_ROWS))
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder of its own for a table in parts; Spark makes it on the first write."""
