@@ -19,7 +19,7 @@ from gemline.llm import near_duplicates as near_duplicate_module
 from gemline.llm.known_licences import TEXTS
 from gemline.llm.licence_scan import known_digests, scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
-from gemline.llm.packing import pack
+from gemline.llm.packing import credit, pack
 from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -103,6 +103,39 @@ def test_packing_places_every_token_once(spark):
     assert pack(_documents(spark, []), path).collect() == []
 
 
+def test_packing_equals_a_plain_deficit_round_robin(spark):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    pick, length, turn = random.Random(2), 256, 16
+    weights = {"a": 5, "b": 2, "c": 1}
+    docs = [(i, "word " * pick.randint(0, 90), pick.choice("aabcd")) for i in range(150)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string, source string").coalesce(1)
+    given = spark.createDataFrame([*weights.items(), ("a", 0)], "source string, weight int")
+    pieces = pack(rows, path, given, length=length, turn=turn).collect()
+    packed = [(p["doc_id"], k) for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])) for k in range(p["start"], p["start"] + p["length"])]
+
+    weights["d"] = 1
+    credits = {r["source"]: r["part"] for r in rows.select("source", credit("source").alias("part")).distinct().collect()}
+    earned = {s: length * w / sum(weights.values()) for s, w in weights.items()}
+    turns = {s: max(turn, round(e)) for s, e in earned.items()}
+    queues = {s: [(d, k) for d, text, source in docs if source == s for k in range(text.count(" ") + 1)] for s in weights}
+    deficit = {s: credits[s] * min(turns[s], len(queues[s])) for s in weights}
+    sent, expected = dict.fromkeys(weights, 0), []
+    while any(sent[s] < len(queues[s]) for s in weights):
+        for s in sorted(weights):
+            deficit[s] += earned[s]
+            while sent[s] < len(queues[s]):
+                # A turn ends with its document, or where a multiple of its length is reached.
+                end = sent[s] + 1
+                while end < len(queues[s]) and end % turns[s] and queues[s][end][0] == queues[s][sent[s]][0]:
+                    end += 1
+                if end - sent[s] > deficit[s] + 1e-9:
+                    break
+                deficit[s] -= end - sent[s]
+                expected += queues[s][sent[s] : end]
+                sent[s] = end
+    assert packed == expected
+
+
 def test_packing_spreads_each_of_many_sources_over_all_windows(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     large = [("large", 40), ("larger", 80)]
