@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemline.operators.compare import diff
-from gemline.plans import catalog, checks, feeds, incremental, questions
+from gemline.operators.quality import profile_fields
+from gemline.plans import baskets, catalog, checks, feeds, incremental, questions, tables
 from gemline.plans.warehouse import Warehouse
 from gemline.sinks.datasets import SchemaMismatch, append_dataset, write_dataset
-from gemline.sinks.tables import publish_view, save_table
+from gemline.schemas import FEED_FIELDS
+from gemline.session import use_utc
+from gemline.sinks.tables import cached_view, publish_view, save_table
+from gemline.sources.files import CATALOGUE, read_feed_files, read_order_files
 from gemline.sources.json import read_order_events
+from gemline.sources.xml import read_product_elements, read_product_files
 
 
 def _wh(spark: SparkSession, landing_root: str) -> Warehouse:
@@ -396,3 +401,37 @@ def stream_arrival_lag(spark: SparkSession, landing_root: str) -> DataFrame:
 def product_mix_by_state(spark: SparkSession, landing_root: str) -> DataFrame:
     """Units per colour and size in each state, with their share of the state."""
     return questions.product_mix_by_state(_wh(spark, landing_root).star_after_stream())
+
+
+def sales_star_as_of(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every sold line once, with the rep's details as valid when it was ordered."""
+    wh = _wh(spark, landing_root)
+    elements = read_product_elements(wh.landing.catalog_xml(), keep=("file_path", "element_no"))
+    return tables.sales_star_as_of(wh.line_items_after_stream(), wh.orders_after_stream(), wh.sales_rep_history(), elements)
+
+
+def products_bought_together(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Pairs of products that share an order, with shares and lift."""
+    return baskets.products_bought_together(_wh(spark, landing_root).line_items_after_stream())
+
+
+def recommend_products(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Ten products for each customer's next order, tried on the last one."""
+    wh = _wh(spark, landing_root)
+    return baskets.recommend_products(wh.line_items_after_stream(), wh.orders_after_stream(), wh.products())
+
+
+def profile_raw_orders(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Profile of every raw field; the data-quality report is saved from the same cached view."""
+    wh = _wh(spark, landing_root)
+    with cached_view(wh.batched_orders(), "batched_orders") as raw:
+        save_table(checks.validate_batched_orders(raw), wh.database, "validate_batched_orders")
+        save_table(profile_fields(raw, FEED_FIELDS), wh.database, "profile_raw_orders")
+    return spark.table(wh.table("profile_raw_orders"))
+
+
+def load_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold lines with their products, from a folder of landed files; see :mod:`gemline.sources.files`."""
+    use_utc(spark)
+    products = read_product_files(spark, f"{folder}/{CATALOGUE}")
+    return tables.landed_sales(read_feed_files(spark, folder), read_order_files(spark, folder), products)

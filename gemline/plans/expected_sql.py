@@ -407,7 +407,7 @@ FROM (SELECT file_path, CAST(count(*) AS BIGINT) AS lines FROM feed_lines WHERE
 LEFT JOIN (SELECT ingest_file_name AS file_path, count(*) AS loaded, count(DISTINCT order_id) AS orders FROM raw GROUP BY 1) r USING (file_path)
 LEFT JOIN (SELECT ingest_file_name AS file_path, count(*) AS rejected FROM raw WHERE len({_REASONS}) > 0 GROUP BY 1) b USING (file_path)""")
 
-REP_HISTORY = _with(f"""
+_REP_PERIODS = f"""
 SELECT sales_rep_id, sales_rep_ssn, sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
   sales_rep_state, sales_rep_zip, valid_from,
   lead(valid_from) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
@@ -418,7 +418,8 @@ FROM (
   GROUP BY ALL)
 WINDOW w AS (PARTITION BY sales_rep_id ORDER BY valid_from, sales_rep_ssn NULLS FIRST, sales_rep_first_name NULLS FIRST,
   sales_rep_last_name NULLS FIRST, sales_rep_address NULLS FIRST, sales_rep_city NULLS FIRST, sales_rep_state NULLS FIRST,
-  sales_rep_zip NULLS FIRST)""")
+  sales_rep_zip NULLS FIRST)"""
+REP_HISTORY = _with(_REP_PERIODS)
 
 PRODUCT_LINE_ITEMS = _with("""
 SELECT li.order_id, li.product_id, li.product_quantity, li.product_sold_price, p.color, p.model_name, p.model_number,
@@ -511,6 +512,35 @@ SELECT shipping_address_state, color, size, units,
 FROM (SELECT shipping_address_state, color, size, CAST(sum(product_quantity) AS BIGINT) AS units FROM star GROUP BY 1, 2, 3)""")
 
 
+SALES_STAR_AS_OF = _with("""
+SELECT li.order_id, li.product_id, li.product_quantity, li.product_sold_price, o.submitted_at, o.customer_id,
+  o.shipping_address_state, o.sales_rep_id, r.sales_rep_last_name, r.sales_rep_address, r.sales_rep_city, p.color, p.size,
+  CAST(p.price AS DECIMAL(10,2)) AS price,
+  CAST((li.product_sold_price - CAST(p.price AS DECIMAL(10,2))) * li.product_quantity AS DECIMAL(18,2)) AS profit
+FROM items_all li
+LEFT JOIN (
+  SELECT * FROM orders_all QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY submitted_at DESC NULLS LAST,
+    customer_id DESC NULLS LAST, sales_rep_id DESC NULLS LAST, shipping_address_state DESC NULLS LAST) = 1
+) o ON li.order_id = o.order_id
+LEFT JOIN history r ON o.sales_rep_id = r.sales_rep_id AND r.valid_from <= o.submitted_at
+  AND (r.valid_to IS NULL OR o.submitted_at < r.valid_to)
+LEFT JOIN (
+  SELECT e.*, file_path, element_no FROM (SELECT *, row_number() OVER () AS n FROM scanned) e
+  JOIN (SELECT file_path, element_no, row_number() OVER () AS n FROM catalog_xml) USING (n)
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_path, element_no) = 1
+) p ON li.product_id = p.product_id""", f", history AS ({_REP_PERIODS})")
+
+PRODUCTS_BOUGHT_TOGETHER = _with("""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders, count(*) / any_value(na.n) AS share_a,
+  count(*) / any_value(nb.n) AS share_b,
+  count(*) * CAST((SELECT count(DISTINCT order_id) FROM baskets) AS DOUBLE) / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold na ON na.product_id = a.product_id JOIN sold nb ON nb.product_id = b.product_id
+GROUP BY 1, 2""", """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM items_all WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1)""")
+
+
 BY_QUERY: dict[str, str] = {
     "scan_fixed_width": SCAN_FIXED_WIDTH,
     "scan_tsv": SCAN_TSV,
@@ -556,4 +586,6 @@ BY_QUERY: dict[str, str] = {
     "rep_monthly_profit": REP_MONTHLY_PROFIT,
     "repeat_customers": REPEAT_CUSTOMERS,
     "product_mix_by_state": PRODUCT_MIX_BY_STATE,
+    "sales_star_as_of": SALES_STAR_AS_OF,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
 }

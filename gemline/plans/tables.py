@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gemline.functions.money import catalogue_price
+from gemline.functions.money import catalogue_price, line_profit
 from gemline.functions.parse import (
     digits_to_long,
     from_epoch,
@@ -223,3 +223,59 @@ def stream_line_item_rows(parsed: DataFrame, loaded_at: F.Column | None = None)
         F.col("file_path").alias("ingest_file_name"),
         ingested.cast("timestamp").alias("ingested_at"),
     ).select(*LINE_ITEMS.fieldNames())
+
+
+def landed_sales(raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sold line of feed lines and parsed order files, with colour, size and price of its product.
+
+    A line of an unknown or unpriced product keeps its row; a product that is
+    listed twice doubles its lines.
+    """
+    loaded = F.current_timestamp()
+    items = build_line_items(raw.withColumn("ingested_at", loaded)).unionByName(stream_line_item_rows(orders, loaded))
+    known = build_products(products).select("product_id", "color", "size", catalogue_price("price").alias("price"))
+    return join_dimension(items, known, "product_id", "left").select(
+        "ingest_file_name", "order_id", "product_id", "product_quantity", "product_sold_price", "color", "size", "price"
+    )
+
+
+def sales_star_as_of(line_items: DataFrame, orders: DataFrame, reps: DataFrame, elements: DataFrame) -> DataFrame:
+    """Every sold line once, with the rep's details as they were when its order was submitted.
+
+    Each side is first reduced to one row for each id, so no join can multiply or
+    drop a line: an order to its latest version, a rep to the list of versions
+    (from :func:`sales_rep_history`), a product to its first catalogue element
+    by file and place. Columns without a match are NULL.
+    """
+    version = F.struct("submitted_at", "customer_id", "sales_rep_id", "shipping_address_state")
+    latest = orders.groupBy("order_id").agg(F.max(version).alias("order"))
+    period = F.struct("valid_from", "valid_to", "sales_rep_last_name", "sales_rep_address", "sales_rep_city")
+    versions = reps.groupBy("sales_rep_id").agg(F.collect_list(period).alias("versions"))
+    first = elements.groupBy("product_id").agg(
+        F.min_by(F.struct("color", "size", catalogue_price("price").alias("price")), F.struct("file_path", "element_no")).alias("product")
+    )
+
+    star = line_items.join(latest, "order_id", "left").select(
+        "order_id", "product_id", "product_quantity", "product_sold_price", "order.*"
+    )
+    at = F.col("submitted_at")
+    valid = F.filter("versions", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"])))
+    star = join_dimension(star, versions, "sales_rep_id", "left").withColumn("rep", F.get(valid, F.lit(0)))
+    star = join_dimension(star, first, "product_id", "left")
+    return star.select(
+        "order_id",
+        "product_id",
+        "product_quantity",
+        "product_sold_price",
+        "submitted_at",
+        "customer_id",
+        "shipping_address_state",
+        "sales_rep_id",
+        "rep.sales_rep_last_name",
+        "rep.sales_rep_address",
+        "rep.sales_rep_city",
+        "product.color",
+        "product.size",
+        "product.price",
+        line_profit("product_sold_price", "product.price", "product_quantity").alias("profit"),
+    )

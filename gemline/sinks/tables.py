@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,9 +53,22 @@ def save_bucketed_table(
     return f"`{database}`.`{name}`"
 
 
-def publish_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
-    """Exposes ``df`` to SQL under ``name``; optionally caches it."""
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Exposes ``df`` to SQL under ``name``."""
     df.createOrReplaceTempView(name)
-    if cache:
-        df.sparkSession.catalog.cacheTable(name)
     return df.sparkSession.table(name)
+
+
+@contextmanager
+def cached_view(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Publishes ``df`` as view ``name`` and caches it for all that read it inside the block.
+
+    The view stays afterwards, its memory is given back.
+    """
+    catalog = df.sparkSession.catalog
+    view = publish_view(df, name)
+    catalog.cacheTable(name)
+    try:
+        yield view
+    finally:
+        catalog.uncacheTable(name)

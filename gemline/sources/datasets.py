@@ -17,8 +17,3 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Reads a table or view by name, without load bookkeeping columns."""
     df = spark.read.table(name)
     return df.drop(*[c for c in LOAD_COLUMNS if c in df.columns])
-
-
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line in column ``value``, with the source file's path."""
-    return spark.read.text(path).select("value", "_metadata.file_path")

@@ -54,11 +54,3 @@ def read_order_events(events: DataFrame) -> DataFrame:
     """
     files = spread(events.select("file_path", "body")).distinct()
     return parse_orders(files).select("file_path", *[f.name for f in ORDER_JSON.fields])
-
-
-def read_json_files(spark, path: str, schema: T.StructType | None = ORDER_JSON) -> DataFrame:
-    """Reads a folder of JSON files; inference only when no schema is given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
