@@ -121,23 +121,21 @@ def conversation_trie(
         *(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(name) for name, c in (("role", role_column), ("text", text_column))),
     )
     others = None if conversations is None else conversations.select(F.col(f"`{id_column}`").cast("long").alias("conv_id"))
-    ends = stored(_ends(_paths(rows, others)).withColumn("depth", F.size("words")), "conversation-ends", by="depth")
+    ends, tails = _without_tails(stored(_ends(_paths(rows, others)).withColumn("depth", F.size("words")), "conversations"))
+    ends = stored(ends, "conversation-ends", by="depth")
     deepest = ends.agg(F.max("depth")).first()[0]
     if deepest is None:
         return spark.createDataFrame([], NODE_COLUMNS)
 
     folder, nodes = new_folder(spark, "conversation-nodes"), None
     for depth in range(deepest, -1, -1):
-        none = F.lit(0).cast("long")
-        arrived = ends.filter(F.col("depth") == depth).select(
-            "path", "words", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), "ends_sha256"
-        )
+        arrived = ends.filter(F.col("depth") == depth).drop("depth")
         if nodes is not None:
             arrived = arrived.unionByName(_peeled(nodes, depth), allowMissingColumns=True)
         _merged(arrived).write.parquet(f"{folder}/depth={depth}")
         nodes = spark.read.schema(arrived.schema).parquet(f"{folder}/depth={depth}")
 
-    found = spark.read.schema(f"{_ddl(nodes)}, depth int").parquet(folder)
+    found = spark.read.schema(f"{_ddl(nodes)}, depth int").parquet(folder).unionByName(tails)
     found = found.withColumn("above", F.when(F.col("depth") > 0, _shortened(F.col("depth") - 1)))
     parents = found.filter("n_children > 0").select(F.col("path").alias("above"), F.col("conv_id").alias("parent_conv_id"))
     return join_dimension(found.drop("words"), parents, "above", "left").select(
@@ -152,6 +150,39 @@ def conversation_trie(
     )
 
 
+def _without_tails(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conversations cut where nobody else follows them any more, and the nodes below the cuts.
+
+    A long conversation would otherwise need a step for each of its turns.
+    """
+    prefix = F.transform(F.sequence(F.lit(1), "depth"), lambda d: F.struct(d.alias("at"), F.md5(_shortened(d)).alias("id")))
+    prefixes = ends.filter("depth > 0").select("conv_id", F.explode(prefix).alias("prefix")).select("conv_id", "prefix.*")
+    lone = prefixes.groupBy("id").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.min("at").alias("at")).filter("n = 1")
+    ends = ends.join(lone.groupBy("conv_id").agg(F.min("at").alias("cut")), "conv_id", "left")
+    ends = stored(ends.withColumn("cut", F.coalesce("cut", "depth")), "conversation-cuts")
+
+    def columns(at: Column) -> list[Column]:
+        """The node at a depth that only copies of one conversation reach."""
+        below = F.slice("words", at + 1, F.greatest(F.col("depth") - at, F.lit(0)))
+        saved = (F.col("n_convs") - 1) * F.aggregate(below, F.lit(0).cast("long"), lambda total, n: total + n)
+        return [
+            _shortened(at).alias("path"),
+            F.slice("words", 1, at).alias("words"),
+            "conv_id",
+            "n_convs",
+            (at < F.col("depth")).cast("long").alias("n_children"),
+            (at < F.col("depth")).cast("long").alias("n_leaves"),
+            saved.alias("saved_tokens"),
+            F.when(at == F.col("depth"), F.col("ends_sha256")).alias("ends_sha256"),
+            at.alias("depth"),
+        ]
+
+    deeper = ends.filter("cut < depth").withColumn("at", F.explode(F.sequence(F.col("cut") + 1, F.col("depth"))))
+    own = (F.col("n_convs") - 1) * F.get("words", F.col("depth") - 1)
+    tails = deeper.select(*columns(F.col("at"))).withColumns({"n_leaves": F.lit(1).cast("long"), "saved_tokens": F.col("saved_tokens") + own})
+    return ends.select(*columns(F.col("cut"))), tails
+
+
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in df.schema)
 

@@ -44,7 +44,8 @@ def _varied() -> dict[int, list[tuple[str, str]]]:
     turns = [("user", "hello there"), ("assistant", "one two three"), ("", "")]
     paths = [list(p) for n in range(1, 4) for p in itertools.product(turns, repeat=n)]
     conversations = {7 * i - 50: path for i, path in enumerate(paths + paths[::3])}
-    return conversations | {10_000 + i: paths[5] for i in range(1000)}
+    long = {5000 + i: paths[7] + [("user", f"w {k}") for k in range(30)] for i in range(3)}
+    return conversations | long | {10_000 + i: paths[5] for i in range(1000)}
 
 
 def _rows(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
