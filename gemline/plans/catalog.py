@@ -97,26 +97,32 @@ def late_stream_orders(order_events: DataFrame, hours: int = 24) -> DataFrame:
     return late.withColumn("delay_hours", F.floor(delay_us / F.lit(3_600_000_000)).cast("bigint"))
 
 
-def stream_problem(body: str = "body") -> F.Column:
-    """The first problem that keeps an order file from making a complete order."""
-    from gemline.schemas import ORDER_JSON
-
-    j = F.from_json(F.col(body), ORDER_JSON, {"mode": "PERMISSIVE"})
-    return (
-        F.when(~is_json_object(body), F.lit("invalid_json"))
-        .when(j["orderId"].isNull(), F.lit("no_order_id"))
-        .when(parse_iso_timestamp(j["submittedAt"]).isNull(), F.lit("bad_submitted_at"))
-        .when(
-            j["customerID"].isNull() | j["salesRepId"].isNull() | j["shippingAddress"].isNull(),
-            F.lit("missing_field"),
-        )
-        .when(F.coalesce(F.size(j["products"]) <= 0, F.lit(True)), F.lit("no_products"))
+def with_problem(files: DataFrame) -> DataFrame:
+    """Adds ``reason``: the first problem that keeps an order file (``body``) from making a complete order.
+
+    NULL for a good file. A product list counts as present whatever its elements are.
+    """
+    order = F.col("_order")
+
+    def missing(field: str) -> F.Column:
+        value = F.try_variant_get(order, f"$.{field}", "variant")
+        return value.isNull() | F.is_variant_null(value)
+
+    submitted = parse_iso_timestamp(F.try_variant_get(order, "$.submittedAt", "string"))
+    products = F.try_variant_get(order, "$.products", "array<variant>")
+    reason = (
+        F.when(~is_json_object("body"), "invalid_json")
+        .when(missing("orderId"), "no_order_id")
+        .when(submitted.isNull(), "bad_submitted_at")
+        .when(missing("customerID") | missing("salesRepId") | missing("shippingAddress"), "missing_field")
+        .when(products.isNull() | (F.size(products) == 0), "no_products")
     )
+    return files.withColumn("_order", F.try_parse_json("body")).withColumn("reason", reason).drop("_order")
 
 
 def stream_bad_records(order_events: DataFrame) -> DataFrame:
     """Landed order files with a problem, one row per file, first reason."""
-    files = landed_files(order_events).select("file_path", "arrived_at", stream_problem().alias("reason"))
+    files = with_problem(landed_files(order_events)).select("file_path", "arrived_at", "reason")
     return files.filter(F.col("reason").isNotNull())
 
 

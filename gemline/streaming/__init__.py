@@ -5,6 +5,7 @@ from gemline.streaming.jobs import (
     daily_sales,
     drain,
     file_sales,
+    load_orders,
     merge_line_items,
     merge_orders,
     running_orders_by_state,
@@ -20,6 +21,7 @@ __all__ = [
     "daily_sales",
     "drain",
     "file_sales",
+    "load_orders",
     "merge_line_items",
     "merge_orders",
     "read_order_stream",

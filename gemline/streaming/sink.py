@@ -5,12 +5,14 @@ hides the table's earlier rows, and a plain append in ``foreachBatch`` doubles
 a micro-batch that is replayed after a crash. Instead each micro-batch writes
 its own ``load_id`` partition with dynamic partition overwrite: a replay
 rewrites the same partition, so it adds nothing, and the batch history
-(``load_id='batch'``) is never touched.
+(``load_id='batch'``) is never touched. One stream can feed several tables this
+way: after a stop between two of them the micro-batch is replayed into all.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +33,26 @@ def load_id(query: str, batch_id: int) -> str:
     return f"{query[:8]}-{batch_id:010d}"
 
 
+#: Turns a micro-batch into the rows of one table.
+Rows = Callable[[DataFrame], DataFrame]
+
+
+def create_load_table(spark: SparkSession, table: str, columns: str) -> None:
+    """Creates an empty table for micro-batches unless it exists."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id string) USING parquet PARTITIONED BY (load_id)")
+
+
 class TableAppender:
-    """``foreachBatch`` callback that appends a micro-batch to a table.
+    """``foreachBatch`` callback that appends a micro-batch to each of its target tables.
 
-    The frame's columns must match the table's (names and types, in any
-    order, without ``load_id``). The callback sets dynamic partition
-    overwrite on the micro-batch's own session, which streaming keeps apart
-    from the caller's.
+    ``targets`` maps a table to the function that makes its rows. Their
+    columns must match the table's (names and types, in any order, without
+    ``load_id``). The callback sets dynamic partition overwrite on the
+    micro-batch's own session, which streaming keeps apart from the caller's.
     """
 
-    def __init__(self, table: str, checkpoint: str):
-        self.table = table
+    def __init__(self, targets: dict[str, Rows], checkpoint: str):
+        self.targets = targets
         self.checkpoint = checkpoint
         self._query: str | None = None
 
@@ -49,26 +60,36 @@ class TableAppender:
         spark = batch.sparkSession
         if self._query is None:
             self._query = stream_id(spark, self.checkpoint)
-        target = spark.table(self.table)
-        data_cols = [c for c in target.columns if c != "load_id"]
-        check_append(batch, target.drop("load_id").schema)
-        rows = batch.select(*data_cols).withColumn("load_id", F.lit(load_id(self._query, batch_id)))
         spark.conf.set(DYNAMIC, "dynamic")
-        rows.select(*target.columns).write.insertInto(self.table, overwrite=True)
+        if len(self.targets) > 1:
+            batch = batch.persist()
+        try:
+            for table, to_rows in self.targets.items():
+                self._append(to_rows(batch), table, load_id(self._query, batch_id))
+        finally:
+            if len(self.targets) > 1:
+                batch.unpersist()
+
+    def _append(self, rows: DataFrame, table: str, load: str) -> None:
+        target = rows.sparkSession.table(table)
+        check_append(rows, target.drop("load_id").schema)
+        rows.withColumn("load_id", F.lit(load)).select(*target.columns).write.insertInto(table, overwrite=True)
 
 
 def start_append(
     stream: DataFrame,
-    table: str,
+    targets: str | dict[str, Rows],
     checkpoint: str,
-    query_name: str | None = None,
+    query_name: str,
     available_now: bool = True,
 ):
-    """Starts a query that appends ``stream`` to ``table`` batch by batch."""
+    """Starts a query that appends ``stream`` batch by batch, to one table as it is or to several."""
+    if isinstance(targets, str):
+        targets = {targets: lambda rows: rows}
     writer = (
-        stream.writeStream.queryName(query_name or table.split(".")[-1])
+        stream.writeStream.queryName(query_name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(TableAppender(table, checkpoint))
+        .foreachBatch(TableAppender(targets, checkpoint))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

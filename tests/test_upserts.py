@@ -1,14 +1,17 @@
-"""Upserts keep every order through crashes and take the newest file of each."""
+"""Streamed appends reach all their tables once; upserts show the newest file of each order."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from gemline.plans.catalog import with_problem
 from gemline.sinks.tables import ensure_database
 from gemline.streaming import merge
+from gemline.streaming.sink import TableAppender, create_load_table
 
 ROWS = "order_id string, product_id string, ingest_file_name string"
 FILES = "orderId string, file_path string, arrived_at timestamp, products array<string>"
@@ -21,32 +24,79 @@ def _lines(files):
 
 
 @pytest.fixture
-def upsert(spark, tmp_path):
+def checkpoint(tmp_path):
+    (tmp_path / "metadata").write_text(json.dumps({"id": "a-query"}))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def merged(spark, checkpoint):
+    """A merge table with one old line for each of 40 orders and one without an order id."""
     ensure_database(spark, "upserts")
-    history = spark.createDataFrame([(f"o{n}", "old", "batch") for n in range(40)], ROWS)
-    table = merge.create_merge_table(history, "upserts", f"lines_{tmp_path.name.strip('_')}", buckets=4)
-    return merge.Upsert(table, str(tmp_path / "staged"), _lines)
+    history = spark.createDataFrame([(f"o{n}" if n else None, "old", "batch") for n in range(41)], ROWS)
+    return merge.create_merge_table(history, "upserts", f"lines_{checkpoint.rsplit('/', 1)[1].strip('_')}")
 
 
 def _stored(spark, table):
-    return sorted(tuple(r) for r in merge.read_merge_table(spark, table).select("order_id", "product_id").collect())
+    return sorted((tuple(r) for r in merge.read_merge_table(spark, table).select("order_id", "product_id").collect()), key=str)
 
 
-def test_a_swap_that_stopped_halfway_is_repeated(spark, upsert):
-    files = spark.createDataFrame([("o1", "f1", datetime(2020, 1, 2), ["a", "b"]), ("new", "f2", datetime(2020, 1, 2), ["c"])], FILES)
-    upsert(files, 0)
-    expected = sorted([(f"o{n}", "old") for n in range(40) if n != 1] + [("o1", "a"), ("o1", "b"), ("new", "c")])
-    assert _stored(spark, upsert.table) == expected
-    bucket = spark.range(1).select(merge.bucket_of(F.lit("o1"), 4)).first()[0]
-    spark.sql(f"ALTER TABLE {upsert.table} DROP PARTITION ({merge.BUCKET}={bucket})")
-    assert _stored(spark, upsert.table) != expected
-    upsert(files, 0)
-    assert _stored(spark, upsert.table) == expected
+def _expected(*lines, without=("o1",)):
+    kept = [(f"o{n}" if n else None, "old") for n in range(41) if f"o{n}" not in without]
+    return sorted([*kept, *lines], key=str)
 
 
-def test_an_older_file_does_not_bring_back_lines_of_an_emptied_order(spark, upsert):
+def test_an_upsert_that_stopped_halfway_is_completed_by_its_replay(spark, merged, checkpoint):
+    day = datetime(2020, 1, 2)
+    files = spark.createDataFrame([("o1", "f1", day, ["a", "b"]), ("new", "f2", day, ["c"]), (None, "f3", day, ["d"])], FILES)
+    targets = merge.upsert_targets(merged, _lines)
+    rows_only = {table: rows for table, rows in targets.items() if table == merged}
+    TableAppender(rows_only, checkpoint)(files, 0)
+    assert _stored(spark, merged) == _expected(without=())
+    for _ in range(2):
+        TableAppender(targets, checkpoint)(files, 0)
+        assert _stored(spark, merged) == _expected(("o1", "a"), ("o1", "b"), ("new", "c"))
+
+
+def test_an_older_file_does_not_bring_back_lines_of_an_emptied_order(spark, merged, checkpoint):
+    upsert = TableAppender(merge.upsert_targets(merged, _lines), checkpoint)
     upsert(spark.createDataFrame([("o1", "f2", datetime(2020, 1, 3), [])], FILES), 0)
     upsert(spark.createDataFrame([("o1", "f1", datetime(2020, 1, 2), ["a"])], FILES), 1)
-    assert _stored(spark, upsert.table) == sorted((f"o{n}", "old") for n in range(40) if n != 1)
+    assert _stored(spark, merged) == _expected()
     upsert(spark.createDataFrame([("o1", "f3", datetime(2020, 1, 4), ["z"])], FILES), 2)
-    assert ("o1", "z") in _stored(spark, upsert.table)
+    assert _stored(spark, merged) == _expected(("o1", "z"))
+
+
+def test_a_stop_between_two_tables_leaves_every_row_in_both_once(spark, checkpoint):
+    ensure_database(spark, "upserts")
+    first, second = (f"upserts.{name}_{checkpoint.rsplit('/', 1)[1].strip('_')}" for name in ("first", "second"))
+    for table in (first, second):
+        create_load_table(spark, table, "id long")
+
+    def stops(_rows):
+        raise RuntimeError("stopped")
+
+    batches = [spark.range(3), spark.range(3, 5)]
+    TableAppender({first: lambda rows: rows, second: lambda rows: rows}, checkpoint)(batches[0], 0)
+    with pytest.raises(RuntimeError):
+        TableAppender({first: lambda rows: rows, second: stops}, checkpoint)(batches[1], 1)
+    TableAppender({first: lambda rows: rows, second: lambda rows: rows}, checkpoint)(batches[1], 1)
+    for table in (first, second):
+        assert sorted(r["id"] for r in spark.table(table).collect()) == list(range(5))
+
+
+def test_first_problem_of_an_order_file(spark):
+    # Made-up orders, each with one fault more than the next.
+    good = {"orderId": "o", "submittedAt": "2020-01-02T03:04:05Z", "customerID": "c", "salesRepId": "r", "shippingAddress": {}}
+    bodies = {
+        "{": "invalid_json",
+        "[]": "invalid_json",
+        json.dumps({**good, "orderId": None}): "no_order_id",
+        json.dumps({**good, "submittedAt": "soon"}): "bad_submitted_at",
+        json.dumps({**good, "salesRepId": None}): "missing_field",
+        json.dumps(good): "no_products",
+        json.dumps({**good, "products": []}): "no_products",
+        json.dumps({**good, "products": ["odd", {"productId": "p"}]}): None,
+    }
+    found = with_problem(spark.createDataFrame([(body,) for body in bodies], "body string")).collect()
+    assert {r["body"]: r["reason"] for r in found} == bodies
