@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gemline.operators.compare import diff
 from gemline.operators.quality import profile_fields
-from gemline.plans import baskets, catalog, checks, feeds, incremental, questions, tables
+from gemline.plans import baskets, catalog, checks, feeds, incremental, questions, refresh, tables
 from gemline.plans.warehouse import Warehouse
 from gemline.sinks.datasets import SchemaMismatch, append_dataset, write_dataset
 from gemline.schemas import FEED_FIELDS
@@ -22,6 +22,7 @@ from gemline.session import use_utc
 from gemline.sinks.tables import cached_view, publish_view, save_table
 from gemline.sources.files import CATALOGUE, read_feed_files, read_order_files
 from gemline.sources.json import read_order_events
+from gemline.sources.landing import Landing
 from gemline.sources.xml import read_product_elements, read_product_files
 
 
@@ -202,6 +203,19 @@ def incremental_feed_load(spark: SparkSession, landing_root: str) -> DataFrame:
     return incremental.load_new_files(lines, dataset, log).select("ingest_file_name", "rows")
 
 
+def refresh_tables(spark: SparkSession, landing_root: str, store: str) -> DataFrame:
+    """Brings the tables stored in the folder ``store`` up to date with a landing folder.
+
+    Returns each table's name and row count. The tables last between sessions,
+    so a later run takes only what has landed since; read them with
+    :class:`~gemline.plans.refresh.TableStore`.
+    """
+    use_utc(spark)
+    landing, kept = Landing(spark, landing_root), refresh.TableStore(spark, store)
+    kept.refresh(landing.feed_lines(), landing.order_events(), landing.catalog_xml())
+    return kept.row_counts()
+
+
 # Quality and reconciliation ---------------------------------------------
 
 
