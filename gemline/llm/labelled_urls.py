@@ -1,34 +1,47 @@
 """A small table of labelled URLs to train the URL filter on.
 
-The hosts are invented and use reserved example domains.
+The hosts are invented from everyday words and use reserved example domains.
 """
 
 _SHAPES = (
-    "https://www.{}.example.com/en/1204.html",
-    "http://{}.example.net/de/77?page=2",
-    "https://blog.{}.example.org/fr/5310/",
-    "https://m.{}.example.com/es/908",
+    "https://www.{}.example.com/2021/05/story.html",
+    "http://{}.example.net/page?id=3",
+    "https://{}.example.org/",
+    "https://shop.{}.example.com/items/17",
+    "https://en.{}.example.org/about",
 )
 
-#: Names of hosts that sell gambling, pills, fake goods, adult content, tracking or malware.
+#: Names of hosts that sell gambling, drugs, loans, fakes or adult content, or that cheat, track or infect visitors.
 _UNWANTED = """
-casino-royal online-casino casino-bonus lucky-slots free-slots poker-win jackpot-win big-win sports-bets free-bets
-bets-online best-bets cheap-pills diet-pills pills-online buy-viagra cheap-meds payday-loans fast-loans free-money
-easy-cash replica-watches cheap-replica fake-rolex adult-cams hot-girls xxx-videos sex-chat porn-tube escort-girls
-ads-server ads-network track-click ad-tracker click-ads pop-ads banner-ads crack-download free-cracks keygen-serial
-warez-torrent free-followers buy-likes seo-backlinks spam-links mail-spam link-farm content-farm scam-offers
-miracle-cure weight-loss-pills crypto-giveaway double-bitcoin phishing-login malware-host
+vegas-casino casino24 royal-slots slot-machines poker-room texas-poker sports-betting bet-now betting-tips bingo-jackpot
+roulette-bonus viagra-shop generic-viagra cialis-online pharmacy-discount weight-pills pills-store steroids-shop
+instant-loans payday-cash no-credit-loans get-rich-fast easy-money make-money-now free-iphone prize-winner lottery-winner
+replica-handbags fake-watches luxury-replica porn-movies free-porn sex-videos adult-dating hot-singles nude-cams xxx-live
+escorts-city warez-files cracked-software serial-keygen torrent-movies free-downloads-crack adserver ad-click click-tracker
+popup-ads banner-tracker buy-followers cheap-backlinks seo-spam link-exchange-farm spam-mailer phishing-bank account-verify-login
+malware-drop virus-download crypto-doubler bitcoin-profit forex-signals miracle-diet lose-weight-fast hacked-accounts
 """.split()
 
 #: Names of ordinary hosts, among them words that share letters with the unwanted ones.
 _WANTED = """
-cityhall weather-report university library museum-guide river-news daily-news garden-tips cooking-school bookshop
-trains hospital sciencelab history mathnotes birdwatch woodwork chess-club linux-docs python-wiki recipes
-mountain-hikes bakery architecture-review football-results local-radio tax-office theatre music-school kindergarten
-astronomy translation-notes thenorth ononline tionhouse theration inghamton winter-sports adelaide trackandfield
-betterhomes alphabet pillarstone slotted-spoons casing-works freeman winchester download-manuals cashmere blogroll
-thering ererton hathaway andover estion shelton theatre-works entish otherland ingrid reading-room stedman
+national-museum town-library river-school high-school-band state-university physics-department medical-journal
+children-hospital city-council tax-authority fire-brigade public-transport railway-timetable weather-service
+morning-paper evening-news local-news business-weekly science-magazine film-review theatre-tickets opera-house
+string-quartet jazz-festival photo-gallery modern-art history-society family-tree gardening-club bird-observers
+hiking-trails mountain-rescue sailing-school football-league chess-federation running-club cycling-routes swimming-pool
+vegetarian-kitchen bread-baking coffee-roasters wine-growers farmers-market wooden-toys furniture-maker book-store
+antique-maps sewing-patterns knitting-circle pottery-studio open-source-tools compiler-notes database-manual
+programming-course linear-algebra statistics-lectures language-lessons dictionary encyclopedia translation-office
+law-firm insurance-advice savings-bank housing-association architects engineering-works solar-energy water-supply
+animal-shelter veterinary-clinic dentist nursing-home church-choir refugee-aid human-rights nature-reserve
+essex-county middlesex sussex-walks betty-and-sons alphabet-games better-homes casino-history-museum pillow-factory
+classical-studies slotted-shelves spamalot-musical crackers-and-cheese adriatic-travel advent-calendar analysis-group
+winter-garden downtown-bakery download-statistics loanwords clicking-consonants watchmakers-guild replication-studies
 """.split()
 
-BLOCKED = [_SHAPES[i % 4].format(name) for i, name in enumerate(_UNWANTED)]
-ALLOWED = [_SHAPES[i % 4].format(name) for i, name in enumerate(_WANTED)]
+
+def _urls(names: list[str]) -> list[str]:
+    return [_SHAPES[i % len(_SHAPES)].format(name) for i, name in enumerate(names)]
+
+
+BLOCKED, ALLOWED = _urls(_UNWANTED), _urls(_WANTED)

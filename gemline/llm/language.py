@@ -188,7 +188,7 @@ def identify_languages(
 
     ``alike`` is false for texts in a language that was not learned. A null
     text and one without letters are ``und`` with score 0 and not alike, and so
-    is every text if there is no model. Repeated rows stay.
+    is every text if there is no model. Repeated rows stay, and so do null ids.
     """
     use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -200,8 +200,21 @@ def identify_languages(
             columns = pd.DataFrame(found, columns=["lang_pred", "score", "alike"])
             yield columns.assign(doc_id=batch["doc_id"].array)[["doc_id", "lang_pred", "score", "alike"]]
 
+    # Ids travel as text: pandas turns whole numbers beside nulls into floats.
     key = F.col(f"`{id_column}`").alias("doc_id")
-    kind = documents.select(key).schema["doc_id"].dataType.simpleString()
-    return documents.select(key, F.col(f"`{text_column}`").alias("text")).mapInPandas(
-        predict, f"doc_id {kind}, lang_pred string, score double, alike boolean"
+    kind = documents.select(key).schema["doc_id"].dataType
+    found = documents.select(key.cast("string"), F.col(f"`{text_column}`").alias("text")).mapInPandas(
+        predict, "doc_id string, lang_pred string, score double, alike boolean"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
+def in_known_languages(documents: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
+    """The rows whose text is like the learned texts of its language, none if there is no model."""
+    use_small_batches(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def alike(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value is not None and shared.value.predict(text)[2] for text in texts], dtype=bool)
+
+    return documents.filter(F.pandas_udf(alike, "boolean")(F.col(f"`{text_column}`")))

@@ -48,8 +48,16 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-#: A line that names the holder and year of a copyright, which differ between copies.
-COPYRIGHT_LINE = r"(?m)^\W*copyright\s+(\(c\)|©|<?\[?(\d{4}|year|yyyy))[^\n]*$"
+#: Lines that name the holder and year of a copyright, which differ between copies: after the word
+#: a sign or year, or a holder and then the year; or a sign and a year without the word.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\w\n]*("
+    r"copyright[ \t]+(\(c\)|©|<?\[?(\d{4}|year|yyyy))[^\n]*"
+    r"|copyright[ \t]+(?!treaty)[^\n]{1,80}?[ \t,](19|20)\d\d([-–, ]+\d{4})*[^\w\n]*(all rights reserved[^\w\n]*)?"
+    r"|(\(c\)|©)[ \t]*(copyright[ \t]*)?<?\[?(\d{4}|year|yyyy)[^\n]*"
+    r"|all rights reserved[^\w\n]*"
+    r")$"
+)
 #: The clause that names those whose names are not to be used, in canonical words.
 NAMES_CLAUSE = r"neither the names? of .{1,200}? nor the names of (its|their|the) contributors"
 

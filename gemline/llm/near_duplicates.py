@@ -51,9 +51,11 @@ def _profiles(documents: DataFrame, width: int) -> DataFrame:
                     rows.append((0, None, None))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"]).assign(doc_id=batch["doc_id"].array)
 
-    return documents.select("doc_id", "text").mapInPandas(
-        profile, "n_shingles long, digest binary, bands array<long>, doc_id long"
+    # Ids travel as text: pandas turns whole numbers beside nulls into floats.
+    found = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        profile, "n_shingles long, digest binary, bands array<long>, doc_id string"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -174,7 +176,9 @@ def near_duplicates(
     links reaches from it (its own included) and whether that is its own id.
     A text of fewer than ``width`` words has its whole sequence as one
     shingle. Null and blank texts have none and stand alone. Rows that repeat
-    an id keep their number. Other columns are ignored.
+    an id keep their number, but their texts count as linked. Without an id, a row
+    is in the group of texts equal to its own, and ``kept`` is null. Other columns
+    are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     use_small_batches(documents.sparkSession)
@@ -207,9 +211,20 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with one document of each group, the one with the least id."""
-    found = near_duplicates(documents, **options)
-    copies = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    key = options.get("id_column", "doc_id")
-    return documents.join(small_side(copies), F.col(key) == F.col("_copy"), "left_anti")
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``documents`` with one row of each group: the one with the least id, or any of several such.
+
+    Rows are told apart by their place, so repeated and null ids do no harm. All
+    columns are kept as they are.
+    """
+    place = F.monotonically_increasing_id()
+    rows = stored(documents.select(place.alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    texts = rows.select("row", F.col("document").getField(text_column).alias("text"))
+    found = near_duplicates(texts, "row", "text", **options)
+    copies = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), "copies")
+    members = copies.union(copies.select("group", "group").distinct())
+    key = F.col("document").getField(id_column)
+    named = rows.select("row", key.isNull().alias("unnamed"), key.alias("id")).join(small_side(members), "row")
+    first = named.groupBy("group").agg(F.min(F.struct("unnamed", "id", "row")).alias("first"))
+    others = members.join(first, "group").filter("row <> first.row").select("row")
+    return rows.join(small_side(stored(others, "dropped-copies")), "row", "left_anti").select("document.*")

@@ -79,7 +79,7 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
                     begin, ahead[source] = begin + size, ahead[source] + size
             yield pd.DataFrame(rows, columns=["doc_id", "source", "part", "ahead", "begin", "size", "doc_tokens", "ids"])
 
-    schema = "doc_id long, source string, part int, ahead long, begin long, size long, doc_tokens long, ids binary"
+    schema = "doc_id string, source string, part int, ahead long, begin long, size long, doc_tokens long, ids binary"
     return documents.mapInPandas(encode, schema)
 
 
@@ -106,13 +106,14 @@ def pack(
     only that. Returns one row for each piece of a document: ``doc_id, start,
     length, ids_crc32, doc_tokens, sequence_id, offset``. Each token is in one
     piece. Sequences are full, except for a few of powers of two at the end,
-    so nothing is padded. Repeated rows are packed as often as they occur.
+    so nothing is padded. Repeated rows are packed as often as they occur, and so are rows with a null id.
     The tokenizer has at most 65,536 ids; its file defaults to
     ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = documents.select(
-        F.col(f"`{id_column}`").cast("long").alias("doc_id"),
+        # Ids travel as text: pandas turns whole numbers beside nulls into floats.
+        F.col(f"`{id_column}`").cast("long").cast("string").alias("doc_id"),
         F.col(f"`{text_column}`").alias("text"),
         F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit("")).alias("source"),
     )
@@ -178,6 +179,7 @@ def pack(
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     in_order = turns.repartition("stretch").sortWithinPartitions("stretch", "round", "source", "start")
-    return in_order.select("stretch", "opens", "source", "start", "doc_id", "begin", "doc_tokens", "ids").mapInPandas(
-        place, ", ".join(f"{name} long" for name in names)
+    pieces = in_order.select("stretch", "opens", "source", "start", "doc_id", "begin", "doc_tokens", "ids").mapInPandas(
+        place, "doc_id string, " + ", ".join(f"{name} long" for name in names[1:])
     )
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))

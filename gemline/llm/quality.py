@@ -60,11 +60,12 @@ class TextClassifier:
         return 1 / (1 + np.exp(-np.clip(score, -12, 12)))
 
 
-def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> TextClassifier:
+def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> TextClassifier | None:
     """Learns from documents (doc_id, text) with a label (doc_id, quality 0 or 1).
 
     If there are more than ``examples`` labels, a hash of the id chooses about
     so many. Features are computed on the executors; only they are collected.
+    None if no document has a label; an error if all have the same.
     """
     known = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     share = int(min(1.0, examples / max(1, known.count())) * (1 << 20))
@@ -76,6 +77,8 @@ def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
             yield pd.DataFrame({"x": list(_features(batch["text"])), "good": batch["quality"], "doc_id": batch["doc_id"]})
 
     rows = texts.mapInPandas(measure, "x array<double>, good double, doc_id long").toPandas()
+    if rows.empty:
+        return None
     if rows["good"].nunique() < 2:
         raise ValueError("labels must hold good and bad documents")
     rows = rows.sort_values("doc_id", kind="stable")
@@ -116,21 +119,23 @@ def _site_records(scored: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(documents: DataFrame, classifier: TextClassifier, threshold: float = THRESHOLD) -> DataFrame:
+def judge_quality(documents: DataFrame, classifier: TextClassifier | None, threshold: float = THRESHOLD) -> DataFrame:
     """Adds ``text_score, site_score, score, good`` to documents (text, source).
 
     ``source`` is a site: a host, or a host and a path with ``/`` between. A
     document's own text takes no part in its site's share. A null source has
     no record, so the text decides alone. Null and empty texts are rejected.
-    Columns of the input with these names are replaced; repeated rows stay.
+    Without a classifier every text has an even chance. Columns of the input
+    with these names are replaced; repeated rows stay.
     """
     use_small_batches(documents.sparkSession)
-    chance = F.pandas_udf(lambda texts: pd.Series(classifier.chance(texts)), "double")
+    chance = F.pandas_udf(lambda texts: pd.Series(classifier.chance(texts)), "double")("text") if classifier else F.lit(0.5)
     added = ("text_score", "site_score", "score", "good")
     plain = documents.drop(*added)
     site = F.col("source")
-    scored = plain.withColumns(
-        {"text_score": chance("text"), "_host": F.substring_index(site, "/", 1), "_path": site}
+    # The document is one column, so that its own columns can have any names.
+    scored = plain.select(
+        F.struct("*").alias("_document"), chance.alias("text_score"), F.substring_index(site, "/", 1).alias("_host"), site.alias("_path")
     )
     records = scored.select(F.col("_host").alias("host"), F.col("_path").alias("path"), "text_score")
     sites = stored(_site_records(records), "site-records")
@@ -144,6 +149,6 @@ def judge_quality(documents: DataFrame, classifier: TextClassifier, threshold: f
     return (
         scored.join(small_side(sites), ["_host", "_path"], "left")
         .withColumns({"site_score": path, "score": 1 / (1 + F.exp(-(logit(own) + shift)))})
-        .withColumn("good", (F.col("score") >= threshold) & (F.length(F.trim(F.coalesce("text", F.lit("")))) > 0))
-        .select(*plain.columns, *added)
+        .withColumn("good", (F.col("score") >= threshold) & (F.length(F.trim(F.coalesce("_document.text", F.lit("")))) > 0))
+        .select("_document.*", *added)
     )

@@ -50,9 +50,9 @@ def _grams(text: Column) -> Column:
 
 
 def _with_grams(urls: DataFrame, url: str) -> DataFrame:
-    """Adds ``_host``, ``_path`` and ``_grams``; digits count as one character class."""
+    """The rows as ``_row``, with ``_host``, ``_path`` and ``_grams``; digits count as one character class."""
     host, path = host_and_path(F.col(f"`{url}`"))
-    parts = urls.withColumns({"_host": host, "_path": path})
+    parts = urls.select(F.struct("*").alias("_row"), host.alias("_host"), path.alias("_path"))
     words = F.regexp_replace(F.concat(F.lit("."), "_host", F.lower("_path")), "[0-9]+", "0")
     return parts.withColumn("_grams", _grams(words))
 
@@ -61,7 +61,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     """Fits the model to a small table of ``url, label`` with 1 for blocked URLs."""
     model = LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=40)
     hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
-    return Pipeline(stages=[hashing, model]).fit(_with_grams(labelled, "url").coalesce(1))
+    return Pipeline(stages=[hashing, model]).fit(_with_grams(labelled, "url").withColumn("label", F.col("_row.label")).coalesce(1))
 
 
 def labelled_urls(urls: DataFrame) -> DataFrame:
@@ -96,12 +96,12 @@ def judge_urls(
     name, verdict = _first_fit(rules)
     score = F.when(F.col("_host") == "", 0.0).otherwise(vector_to_array("probability")[1])
     by_model = F.when(score >= threshold, "block").otherwise("allow")
-    return scored.withColumns(
-        {
-            "host": F.col("_host"),
-            "path": F.col("_path"),
-            "rule": name,
-            "verdict": F.coalesce(verdict, by_model),
-            "blocked_score": score,
-        }
-    ).drop("_host", "_path", "_grams", "_features", "rawPrediction", "probability", "prediction")
+    added = {
+        "host": F.col("_host"),
+        "path": F.col("_path"),
+        "rule": name,
+        "verdict": F.coalesce(verdict, by_model),
+        "blocked_score": score,
+    }
+    kept = [F.col("_row").getField(column).alias(column) for column in pages.columns if column not in added]
+    return scored.select(*kept, *[value.alias(column) for column, value in added.items()])

@@ -81,6 +81,39 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_documents(spark, [])).collect() == []
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c = "one two three four five six", "seven eight nine ten eleven twelve", "red green blue black white grey"
+    rows = [(3, a, 1), (5, a, 2), (5, b, 3), (5, b, 3), (None, c, 4), (None, c, 5), (2**60 + 1, c, 6), (None, None, 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = without_near_duplicates(documents).collect()
+    assert sorted((r["doc_id"], r["text"], r["row"]) for r in kept if r["text"]) == [(3, a, 1), (5, b, 3), (2**60 + 1, c, 6)]
+    assert [r["row"] for r in kept if not r["text"]] == [7]
+
+
+def test_ids_stay_exact_beside_nulls(spark):
+    ids = [2**60 + 1, None, 7]
+    documents = spark.createDataFrame([(i, "Some words of a text.", "s") for i in ids], "doc_id long, text string, source string").coalesce(1)
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    model = language.LanguageModel(["these are words of a text", "das sind Wörter in einem Text"], ["en", "de"])
+    for found in (near_duplicates(documents), pack(documents, path), language.identify_languages(documents, model)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
+def test_pipeline_of_few_and_of_no_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    # Made up for this test: good sentences, two of them copies, beside shouted noise.
+    good = [f"The {word} was open all day, and many people from the village came to see it." for word in ("library", "museum", "market", "station")]
+    bad = [f"!!! {word} {word} {word} $$$ CLICK ||| NOW !!! {word}" for word in ("WIN", "BUY", "FREE", "CASH")]
+    texts = [*good, good[0], *bad, None, ""]
+    for name, n in (("few", len(texts)), ("none", 0)):
+        docs = [(i, text, "a.example/x", "en") for i, text in enumerate(texts)][:n]
+        labels = [(i, int(i < 5)) for i in range(9)][:n]
+        spark.createDataFrame(docs, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, f"{tmp_path}/few").collect()} == {0, 1, 2, 3}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_packing_places_every_token_once(spark):
     texts = [*_varied_texts(), "long " * 3000]
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
@@ -176,6 +209,16 @@ def test_licences_match_whole_texts_and_lines_in_any_spelling(spark):
     assert found == {(0, "MIT"): (True, 0), (1, "MIT"): (False, 1)}
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["© 2020 Foo", "(c) 2020 Foo", "Copyright Foo Inc. 2020", "Copyright Foo, 2019-2021. All rights reserved.", "Copyright © Foo\nAll rights reserved."],
+)
+def test_licences_are_found_below_any_usual_copyright_line(spark, line):
+    # Made-up holders for the test.
+    found = scan_licences(_documents(spark, [f"{line}\n\n{TEXTS['MIT'][0]}"])).collect()
+    assert [(r["licence"], r["whole_text"]) for r in found] == [("MIT", True)]
+
+
 def test_licences_are_found_as_whole_texts(spark):
     folder = resources.files("gemline.llm").joinpath("licences")
     names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MPL-2.0", "Unlicense"]
@@ -235,7 +278,9 @@ def test_quality_of_held_out_documents(spark, sf_medium):
     classifier = quality.train(documents, labels.filter("doc_id % 3 <> 0"))
     judged = quality.judge_quality(documents, classifier).join(labels.filter("doc_id % 3 = 0"), "doc_id")
     assert judged.filter(F.col("good") == (F.col("quality") == 1)).count() >= 0.95 * judged.count()
-    odd = quality.judge_quality(_documents(spark, [None, "", "Some words here."]), classifier).orderBy("doc_id").collect()
+    named = _documents(spark, [None, "", "Some words here."]).withColumnsRenamed({"n": "_host", "digest": "_path"})
+    odd = quality.judge_quality(named, classifier).orderBy("doc_id").collect()
+    assert [(r["_host"], r["_path"]) for r in odd] == [(0, "x"), (1, "x"), (2, "x")]
     assert [r["good"] for r in odd[:2]] == [False, False]
     with pytest.raises(ValueError):
         quality.train(documents, labels.filter("quality = 1"))

@@ -101,3 +101,13 @@ def test_chances_equal_a_sum_over_all_ways_to_keep_blocks():
 
 def test_main_text_of_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).collect() == []
+
+
+def test_url_filter_on_urls_that_it_has_not_learned(spark):
+    # Made-up hosts for the test, with columns named like those that the model adds.
+    unwanted = ["http://bet365casino.example/", "https://best-poker-bonus.example.com/play", "http://viagra-pills.example/buy", "https://free-sex-porn.example/"]
+    wanted = ["https://county-archive.example/records", "https://www.maths-teachers.example.org/", "https://bicycle-repair.example.com/help", "http://lakeside-school.example/"]
+    rows = [(url, k < 4, 0.5, "mine") for k, url in enumerate([*unwanted, *wanted])]
+    judged = judge_urls(spark.createDataFrame(rows, "url string, bad boolean, probability double, _host string"), [])
+    assert [(r["verdict"] == "block", r["probability"], r["_host"]) for r in judged.collect()] == [(row[1], 0.5, "mine") for row in rows]
+    assert judge_urls(judged.filter("false"), []).collect() == []
