@@ -9,13 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gemline.llm import language, quality
 from gemline.llm.near_duplicates import without_near_duplicates
 from gemline.llm.packing import pack
 from gemline.llm.stored import stored
-from gemline.operators.joins import small_side
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is like the others in one of the languages of the corpus."""
-    found = language.identify_languages(docs, language.train(docs))
-    rejected = stored(found.filter(~F.col("alike")).select("doc_id").distinct(), "rejected-languages")
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
+    return language.in_known_languages(docs, language.train(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
