@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gemline.llm.components import joined_components
 from gemline.llm.sketching import band_keys, linked, shingle_set, sketch
-from gemline.llm.stored import stored, use_small_batches
+from gemline.llm.stored import stored, unused_name, use_small_batches
 from gemline.llm.word_hashes import word_hashes
 from gemline.operators.joins import small_side
 
@@ -217,14 +217,14 @@ def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", tex
     Rows are told apart by their place, so repeated and null ids do no harm. All
     columns are kept as they are.
     """
-    place = F.monotonically_increasing_id()
-    rows = stored(documents.select(place.alias("row"), F.struct("*").alias("document")), "numbered-documents")
-    texts = rows.select("row", F.col("document").getField(text_column).alias("text"))
+    place = unused_name(documents, "row")
+    numbered = stored(documents.withColumn(place, F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col(place).alias("row"), F.col(f"`{text_column}`").alias("text"))
     found = near_duplicates(texts, "row", "text", **options)
     copies = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), "copies")
     members = copies.union(copies.select("group", "group").distinct())
-    key = F.col("document").getField(id_column)
-    named = rows.select("row", key.isNull().alias("unnamed"), key.alias("id")).join(small_side(members), "row")
+    key = F.col(f"`{id_column}`")
+    named = numbered.select(F.col(place).alias("row"), key.isNull().alias("unnamed"), key.alias("id")).join(small_side(members), "row")
     first = named.groupBy("group").agg(F.min(F.struct("unnamed", "id", "row")).alias("first"))
-    others = members.join(first, "group").filter("row <> first.row").select("row")
-    return rows.join(small_side(stored(others, "dropped-copies")), "row", "left_anti").select("document.*")
+    others = members.join(first, "group").filter("row <> first.row").select(F.col("row").alias(place))
+    return numbered.join(small_side(stored(others, "dropped-copies")), place, "left_anti").drop(place)

@@ -132,23 +132,26 @@ def judge_quality(documents: DataFrame, classifier: TextClassifier | None, thres
     chance = F.pandas_udf(lambda texts: pd.Series(classifier.chance(texts)), "double")("text") if classifier else F.lit(0.5)
     added = ("text_score", "site_score", "score", "good")
     plain = documents.drop(*added)
+    # Names that no column of the input begins with.
+    mark = "_site_"
+    while any(column.lower().startswith(mark) for column in plain.columns):
+        mark = f"_{mark}"
     site = F.col("source")
-    # The document is one column, so that its own columns can have any names.
-    scored = plain.select(
-        F.struct("*").alias("_document"), chance.alias("text_score"), F.substring_index(site, "/", 1).alias("_host"), site.alias("_path")
-    )
-    records = scored.select(F.col("_host").alias("host"), F.col("_path").alias("path"), "text_score")
+    keys = [f"{mark}host", f"{mark}path"]
+    scored = plain.withColumns({"text_score": chance, keys[0]: F.substring_index(site, "/", 1), keys[1]: site})
+    records = scored.select(F.col(keys[0]).alias("host"), F.col(keys[1]).alias("path"), "text_score")
     sites = stored(_site_records(records), "site-records")
-    sites = sites.select(*[F.col(c).alias(f"_{c}") for c in sites.columns])
+    n, good, host_n, host_good, middle, host_weight, path_weight = (F.col(f"{mark}{c}") for c in sites.columns[2:])
+    sites = sites.select(*[F.col(c).alias(f"{mark}{c}") for c in sites.columns])
 
     own = F.col("text_score")
-    host = (F.col("_host_good") - own + F.col("_host_weight") * F.col("_middle")) / (F.col("_host_n") - 1 + F.col("_host_weight"))
-    path = (F.col("_good") - own + F.col("_path_weight") * host) / (F.col("_n") - 1 + F.col("_path_weight"))
+    host = (host_good - own + host_weight * middle) / (host_n - 1 + host_weight)
+    path = (good - own + path_weight * host) / (n - 1 + path_weight)
     logit = lambda p: F.log(p / (1 - p))
-    shift = F.coalesce(logit(path) - logit(F.col("_middle")), F.lit(0.0))
+    shift = F.coalesce(logit(path) - logit(middle), F.lit(0.0))
     return (
-        scored.join(small_side(sites), ["_host", "_path"], "left")
+        scored.join(small_side(sites), keys, "left")
         .withColumns({"site_score": path, "score": 1 / (1 + F.exp(-(logit(own) + shift)))})
-        .withColumn("good", (F.col("score") >= threshold) & (F.length(F.trim(F.coalesce("_document.text", F.lit("")))) > 0))
-        .select("_document.*", *added)
+        .withColumn("good", (F.col("score") >= threshold) & (F.length(F.trim(F.coalesce("text", F.lit("")))) > 0))
+        .select(*plain.columns, *added)
     )

@@ -11,12 +11,24 @@ from gemline.session import shared_root
 #: Rows that go to a Python worker at a time. Spark's default of 10,000 long texts takes hundreds of megabytes there.
 BATCH_ROWS = 500
 _BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Bytes that go there at a time, so that a run of very long texts is divided further.
+BATCH_BYTES = 4 << 20
+_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def unused_name(documents: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as ``documents`` has such a column."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lowers the session's number of rows for each Arrow batch to one that suits whole texts."""
+    """Lowers the session's rows and bytes for each Arrow batch to what suits whole texts."""
     if int(spark.conf.get(_BATCH_CONF, "10000")) > BATCH_ROWS:
         spark.conf.set(_BATCH_CONF, str(BATCH_ROWS))
+        spark.conf.set(_BYTES_CONF, str(BATCH_BYTES))
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
