@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,22 @@ def test_a_stop_between_two_tables_leaves_every_row_in_both_once(spark, checkpoi
         assert sorted(r["id"] for r in spark.table(table).collect()) == list(range(5))
 
 
+def test_tables_without_an_order_are_written_at_once(spark, checkpoint):
+    ensure_database(spark, "upserts")
+    tables = [f"upserts.{name}_{checkpoint.rsplit('/', 1)[1].strip('_')}" for name in ("left", "right")]
+    for table in tables:
+        create_load_table(spark, table, "id long")
+    both = Barrier(2)
+
+    def rows(batch):
+        both.wait(timeout=60)
+        return batch
+
+    TableAppender(dict.fromkeys(tables, rows), checkpoint, at_once=True)(spark.range(3), 0)
+    for table in tables:
+        assert sorted(r["id"] for r in spark.table(table).collect()) == [0, 1, 2]
+
+
 def test_first_problem_of_an_order_file(spark):
     # Made-up orders, each with one fault more than the next.
     good = {"orderId": "o", "submittedAt": "2020-01-02T03:04:05Z", "customerID": "c", "salesRepId": "r", "shippingAddress": {}}
