@@ -119,3 +119,10 @@ def test_quality_report_finds_a_defect_in_each_table(spark, sf_small):
     assert report["padding", "order_id"] > 0
     assert [report[name, "order_events"] for name in ("readable", "order_id", "submitted_at")] == [1, 1, 1]
     assert [report[name, "catalog_xml"] for name in ("product_id", "priced", "negative_price")] == [1, 1, 1]
+
+
+def test_a_question_about_line_items_does_not_build_orders(spark, sf_small):
+    wh = Warehouse(spark, sf_small, database="only_line_items")
+    assert wh.line_items_after_stream().count() == wh.line_items().count() + wh.streamed_line_items().count()
+    assert not spark.catalog.tableExists("only_line_items.orders")
+    assert wh.orders_after_stream().count() == wh.orders().count() + wh.streamed_orders().count()
