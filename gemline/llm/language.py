@@ -29,6 +29,8 @@ FEATURES = 1 << 13
 EXAMPLES, EXAMPLE_CHARS = 700, 20_000
 #: Bytes that are looked at together, which bounds memory for very long texts.
 SEGMENT = 1 << 20
+#: Texts or features that are looked at together while learning, which bounds the copies of what is learned from.
+BLOCK = 256
 #: Share of random bytes that is mixed into what is learned of a language, for features that it has not shown yet.
 SMOOTHING = 0.02
 #: Each byte, with a space for digits, punctuation and all else in ASCII that is no letter.
@@ -57,7 +59,8 @@ def _svm(x: np.ndarray, side: np.ndarray, steps: int = 200) -> tuple[np.ndarray,
     """
     weight = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum())).astype(np.float32)
     w, b, w_old, b_old = np.zeros(x.shape[1], np.float32), 0.0, np.zeros(x.shape[1], np.float32), 0.0
-    rate = 0.5 / (1e-3 + float((weight * (x * x).sum(1)).sum()) + 1)
+    squares = np.concatenate([(x[k : k + BLOCK] ** 2).sum(1) for k in range(0, len(x), BLOCK)])
+    rate = 0.5 / (1e-3 + float((weight * squares).sum()) + 1)
     for step in range(steps):
         pull = step / (step + 3)
         w_at, b_at = w + pull * (w - w_old), b + pull * (b - b_old)
@@ -78,7 +81,7 @@ class Votes:
         for k, (a, b) in enumerate(self.pairs):
             rows = np.isin(labels, [self.classes[a], self.classes[b]])
             side = np.where(labels[rows] == self.classes[a], 1, -1).astype(np.float32)
-            self.weights[k], self.offsets[k] = _svm(x[rows], side)
+            self.weights[k], self.offsets[k] = _svm(x if rows.all() else x[rows], side)
 
     def choose(self, margins: np.ndarray) -> tuple[str, float]:
         """The winner, and its chance against the closest other class by a logistic curve of the margin."""
@@ -118,21 +121,27 @@ class LanguageModel:
     """Predicts one of the languages that it has learned from labelled texts."""
 
     def __init__(self, texts: list[str], languages: list[str]) -> None:
-        spread = np.stack([_shares(text) for text in texts])
-        scale = 1 / (spread.std(0) + 1e-4)
+        spread = np.empty((len(texts), FEATURES), np.float32)
+        for row, text in zip(spread, texts, strict=True):
+            row[:] = _shares(text)
+        scale = 1 / (np.concatenate([spread[:, k : k + BLOCK].std(0) for k in range(0, FEATURES, BLOCK)]) + 1e-4)
         labels = np.array(languages)
         families = np.array([_FAMILY.get(code, code) for code in languages])
-        self.levels = [Votes(spread * scale, families)]
+        likelihoods, self.least, self.noise = {}, {}, {}
+        for code in sorted(set(languages)):
+            learned = spread[labels == code]
+            seen = likelihoods[code] = _likelihood(learned)
+            self.least[code] = _least_likelihood(learned)
+            self.noise[code] = float((learned.mean(0) @ (seen**2)) ** 0.5)
+        self.place = {code: k for k, code in enumerate(likelihoods)}
+        # In place, as there may be no room for a second table of this size.
+        spread *= scale
+        self.levels = [Votes(spread, families)]
         self.within = {}
         for family in self.levels[0].classes:
             self.within[family] = len(self.levels)
-            self.levels.append(Votes((spread * scale)[families == family], labels[families == family]))
+            self.levels.append(Votes(spread[families == family], labels[families == family]))
         stacked = np.concatenate([level.weights for level in self.levels]) * scale
-        learned = {code: spread[labels == code] for code in sorted(set(languages))}
-        likelihoods = {code: _likelihood(texts) for code, texts in learned.items()}
-        self.least = {code: _least_likelihood(texts) for code, texts in learned.items()}
-        self.noise = {code: float((learned[code].mean(0) @ (seen**2)) ** 0.5) for code, seen in likelihoods.items()}
-        self.place = {code: k for k, code in enumerate(learned)}
         self.table = np.ascontiguousarray(np.concatenate([stacked, list(likelihoods.values())]).T.astype(np.float32))
         self.cuts = np.cumsum([len(level.pairs) for level in self.levels])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from importlib import resources
 
@@ -284,3 +285,15 @@ def test_quality_of_held_out_documents(spark, sf_medium):
     assert [r["good"] for r in odd[:2]] == [False, False]
     with pytest.raises(ValueError):
         quality.train(documents, labels.filter("quality = 1"))
+
+
+def test_learning_languages_keeps_few_copies_of_its_table():
+    # Made up for this test: texts of two families, so that each learns from half of the table.
+    texts = [f"{words} {n}" for n in range(600) for words in ("these are words of a text", "ce sont les mots du texte")]
+    tracemalloc.start()
+    try:
+        language.LanguageModel(texts, ["en", "fr"] * 600)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * len(texts) * language.FEATURES * 4
