@@ -9,6 +9,7 @@ commits ids as soon as all paths that can still grow share a boundary.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -168,6 +169,16 @@ class PieceCodec:
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+@functools.lru_cache(maxsize=1)
+def _codec_of(path: str, changed: float) -> PieceCodec:
+    return PieceCodec(path)
+
+
+def kept_codec(path: str) -> PieceCodec:
+    """The codec of a model file, which a worker keeps from task to task with all words that it has learned."""
+    return _codec_of(path, os.path.getmtime(path))
+
+
 def _model_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -185,7 +196,7 @@ def encode_pieces(
     use_small_batches(documents.sparkSession)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(path)
+        codec = kept_codec(path)
         for batch in batches:
             found = [codec.encode(value) for value in batch]
             columns = {"ids": found}
@@ -205,7 +216,7 @@ def decode_pieces(encoded: DataFrame, ids: str = "ids", text: str = "decoded", m
     use_small_batches(encoded.sparkSession)
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(path)
+        codec = kept_codec(path)
         for batch in batches:
             yield pd.Series(["" if value is None else codec.decode(value.tolist()) for value in batch], dtype=object)
 

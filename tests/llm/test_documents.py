@@ -21,7 +21,7 @@ from gemline.llm.known_licences import TEXTS
 from gemline.llm.licence_scan import known_digests, scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from gemline.llm.packing import credit, pack
-from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces
+from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces, kept_codec
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 DOCUMENTS = "doc_id long, text string, source string, n long, digest string"
@@ -197,6 +197,12 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert [r["decoded"] for r in rows] == [r["text"] or "" for r in rows]
 
 
+def test_a_worker_keeps_what_it_learned_of_pieces():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    kept_codec(path).encode("unheardof")
+    assert "▁unheardof" in kept_codec(path).known.recent
+
+
 def test_licences_match_whole_texts_and_lines_in_any_spelling(spark):
     mit = TEXTS["MIT"][0]
     texts = [
