@@ -22,6 +22,7 @@ from gemline.llm.licence_scan import known_digests, scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from gemline.llm.packing import credit, pack
 from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces, kept_codec
+from gemline.llm.tokens import WordTokenizer
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 DOCUMENTS = "doc_id long, text string, source string, n long, digest string"
@@ -197,6 +198,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert [r["decoded"] for r in rows] == [r["text"] or "" for r in rows]
 
 
+def test_words_are_remembered_once_whatever_their_case_and_mark():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), WordTokenizer(path)
+    texts = ["Word word, WORD. word", "ΑΣ, ΑΣ. İ É, don't, a,. b.. 4, x.\ty.\nz,", "Ça\xa0va, µ. _, ²."]
+    for n, (text, ids) in enumerate(zip(texts, words.encode(texts), strict=True)):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert n or set(words.known.recent) == {"word", ",", "."}
+
+
 def test_a_worker_keeps_what_it_learned_of_pieces():
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     kept_codec(path).encode("unheardof")
