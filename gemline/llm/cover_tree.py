@@ -8,8 +8,6 @@ that radius bounds the products of all points below.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 
 from gemline.llm.vector_blocks import whole_products
@@ -18,6 +16,7 @@ from gemline.llm.vector_blocks import whole_products
 SHRINK, LEAF = 0.75, 16
 #: What rounding may add to an angle or take from it.
 SLACK = 1e-6
+_LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def _angles(lifted: np.ndarray, centre: int, points: np.ndarray) -> np.ndarray:
@@ -25,6 +24,13 @@ def _angles(lifted: np.ndarray, centre: int, points: np.ndarray) -> np.ndarray:
     return 2 * np.arcsin(np.minimum(np.linalg.norm(lifted[points] - lifted[centre], axis=1) / 2, 1))
 
 
+def _stretches(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its stop, after the place of the stretch they belong to."""
+    sizes = stops - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] + starts[owner]
+
+
 class CoverTree:
     """Whole-numbered vectors with their ids and labels, and nodes that cover stretches of them.
 
@@ -72,53 +78,75 @@ class CoverTree:
         return np.column_stack([self.centre, self.reach, self.start, self.stop, self.first, self.last]).astype(float)
 
     def best(self, query: np.ndarray, windows: list[tuple[float, float]], allowed: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of the ``k`` greatest products in each window of scores, ties to smaller ids.
-
-        Nodes are opened in the order of the greatest product that they can
-        hold. Those outside all windows are skipped, and points are scored exactly.
+        """Ids and scores of the ``k`` greatest products in each window of scores, ties to smaller ids."""
+        whole = [[int(min(max(edge, _LEAST), _MOST)) for edge in window] for window in windows]
+        _, places, ids, scores = self.best_of_all(query[None], np.array([whole], np.int64), allowed[None], k)
+        return [(ids[places == w], scores[places == w]) for w in range(len(windows))]
+
+    def best_of_all(self, queries: np.ndarray, windows: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """:meth:`best` for many queries: the places of query and window, id and score of all that is found.
+
+        ``windows`` has the least and the greatest score of each window of each query, and
+        ``allowed`` the points that each may find. All queries go down the tree
+        together, level by level. Nodes that can hold nothing better than the
+        centres seen so far are skipped, and points are scored exactly.
         """
-        low, high = np.array(windows, float).reshape(-1, 2).T
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(windows)
-        floats, length = query.astype(float), float(np.linalg.norm(query.astype(float)))
-        scale, exact = self.norm * length, self.norm * length < 1 << 52
-
-        def score(points: np.ndarray | slice) -> np.ndarray:
-            return (self.floats[points] @ floats).astype(np.int64) if exact else whole_products(self.vectors[points], query)
-
-        def keep(points: np.ndarray, scores: np.ndarray) -> None:
-            scores, ids = scores[allowed[points]], self.ids[points][allowed[points]]
-            for w, (known_ids, known) in enumerate(found):
-                inside = (scores >= low[w]) & (scores <= windows[w][1])
-                if inside.any():
-                    all_ids, all_scores = np.append(known_ids, ids[inside]), np.append(known, scores[inside])
-                    first = np.lexsort((all_ids, ~all_scores))[:k]
-                    found[w] = all_ids[first], all_scores[first]
-                    if len(first) == k:
-                        low[w] = max(low[w], all_scores[first[-1]])
-
-        def bounds(nodes: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            angles = np.arccos(np.clip(scores / max(scale, 1), -1, 1))
-            reach, slack = self.reach[nodes] + SLACK, 1 + 1e-9 * scale
-            return scale * np.cos(np.minimum(angles + reach, np.pi)) - slack, scale * np.cos(np.maximum(angles - reach, 0)) + slack
-
-        waiting = [(-np.inf, 0, -np.inf, np.inf)]
-        while waiting:
-            first, node, least, most = heapq.heappop(waiting)
-            if -first < low.min(initial=np.inf):
-                break
-            if not ((most >= low) & (least <= high)).any():
-                continue
-            if self.first[node] == self.last[node]:
-                points = np.arange(self.start[node], self.stop[node])
-                keep(points, score(points))
-                continue
-            children = np.arange(self.first[node], self.last[node])
-            scores = score(self.centre[children])
-            single = self.stop[children] - self.start[children] == 1
-            keep(self.start[children[single]], scores[single])
-            least, most = bounds(children[~single], scores[~single])
-            useful = (most[:, None] >= low) & (least[:, None] <= high)
-            reachable = np.where(useful, np.minimum(most[:, None], high), -np.inf).max(1, initial=-np.inf)
-            for at in np.flatnonzero(useful.any(1)):
-                heapq.heappush(waiting, (-reachable[at], int(children[~single][at]), least[at], most[at]))
-        return found
+        floats = queries.astype(float)
+        scale = self.norm * np.linalg.norm(floats, axis=1)[:, None]
+        exact, slack = scale.max(initial=0) < 1 << 52, 1 + 1e-9 * scale
+        scores, seen = np.zeros(allowed.shape, np.int64), np.zeros(allowed.shape, bool)
+        low, high = windows[:, :, 0].copy(), windows[:, :, 1]
+
+        best = np.full((*low.shape, k), _LEAST)
+
+        def score(points: np.ndarray, reached: np.ndarray) -> np.ndarray:
+            if exact:
+                found = (floats @ self.floats[points].T).astype(np.int64)
+            else:
+                found = np.array([whole_products(self.vectors[points], query) for query in queries]).reshape(reached.shape)
+            # A centre comes up again further down, but counts once.
+            new = reached & allowed[:, points] & ~seen[:, points]
+            scores[:, points] = found
+            seen[:, points] |= reached
+            for w in range(low.shape[1]):
+                inside = new & (found >= low[:, w, None]) & (found <= high[:, w, None])
+                known = np.hstack([best[:, w], np.where(inside, found, _LEAST)])
+                best[:, w] = np.partition(known, -k, axis=1)[:, -k:]
+                low[:, w] = np.maximum(low[:, w], best[:, w].min(1))
+            return found
+
+        def useful(least: np.ndarray, most: np.ndarray, reached: np.ndarray) -> np.ndarray:
+            hit = np.zeros(reached.shape, bool)
+            for w in range(low.shape[1]):
+                hit |= (most >= low[:, w, None]) & (least <= high[:, w, None]) & (low[:, w, None] <= high[:, w, None])
+            return hit & reached
+
+        nodes, reached, leaves = np.zeros(1, int), np.ones((len(queries), 1), bool), []
+        while len(nodes):
+            angles = np.arccos(np.clip(score(self.centre[nodes], reached) / np.maximum(scale, 1), -1, 1))
+            reach = self.reach[nodes] + SLACK
+            least = scale * np.cos(np.minimum(angles + reach, np.pi)) - slack
+            most = scale * np.cos(np.maximum(angles - reach, 0)) + slack
+            reached = useful(least, most, reached & (self.stop[nodes] - self.start[nodes] > 1))
+            last = self.first[nodes] == self.last[nodes]
+            leaves.append((nodes[last], least[:, last], most[:, last], reached[:, last]))
+            inner = ~last & reached.any(0)
+            above, nodes = _stretches(self.first[nodes[inner]], self.last[nodes[inner]])
+            reached = reached[:, inner][:, above]
+        for nodes, least, most, reached in leaves:
+            reached = useful(least, most, reached)
+            some = reached.any(0)
+            if some.any():
+                above, points = _stretches(self.start[nodes[some]], self.stop[nodes[some]])
+                score(points, reached[:, some][:, above])
+    
+        seen &= allowed
+        found = []
+        for w in range(low.shape[1]):
+            query, point = np.nonzero(seen & (scores >= low[:, w, None]) & (scores <= high[:, w, None]))
+            ids, products = self.ids[point], scores[query, point]
+            order = np.lexsort((ids, ~products, query))
+            query = query[order]
+            first = np.arange(len(query)) - np.searchsorted(query, query) < k
+            found.append((query[first], np.full(first.sum(), w), ids[order][first], products[order][first]))
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))

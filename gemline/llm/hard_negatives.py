@@ -22,6 +22,8 @@ from gemline.operators.joins import small_side
 
 #: Vectors in a tree and anchors in a block, on average.
 TREE_ROWS, ANCHOR_ROWS = 2048, 8192
+#: Anchors that go down a tree together, which bounds a task's memory.
+TOGETHER = 512
 CELL = ["group", "block", "span"]
 _TREE = "group string, block long, spans long, ids array<long>, labels array<string>, vectors array<long>, nodes array<double>"
 
@@ -64,22 +66,25 @@ def _dealt(rows: DataFrame, group: Column) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _searched(anchors: DataFrame, trees: DataFrame, search: Callable[[CoverTree, pd.Series], list[list]], columns: str) -> DataFrame:
-    """What ``search`` finds for each anchor in each tree that it meets."""
+def _searched(anchors: DataFrame, trees: DataFrame, search: Callable[[CoverTree, pd.DataFrame], pd.DataFrame], columns: str) -> DataFrame:
+    """What ``search`` finds for the anchors in each tree that they meet."""
     names = [column.split()[0] for column in columns.split(", ")]
 
     def cell(asked: pd.DataFrame, planted: pd.DataFrame) -> pd.DataFrame:
-        found: list[list] = []
-        if len(asked) and len(planted):
-            row = planted.iloc[0]
-            tree = CoverTree(row["ids"], row["labels"], row["vectors"].reshape(len(row["ids"]), -1), row["nodes"].reshape(-1, 6))
-            for _, anchor in asked.iterrows():
-                found.extend(search(tree, anchor))
-        return pd.DataFrame(found, columns=names)
+        if not len(asked) or not len(planted):
+            return pd.DataFrame(columns=names)
+        row = planted.iloc[0]
+        tree = CoverTree(row["ids"], row["labels"], row["vectors"].reshape(len(row["ids"]), -1), row["nodes"].reshape(-1, 6))
+        found = [search(tree, asked.iloc[start : start + TOGETHER]) for start in range(0, len(asked), TOGETHER)]
+        return pd.concat(found)[names]
 
     return anchors.groupBy(*CELL).cogroup(trees.groupBy(*CELL)).applyInPandas(cell, columns)
 
 
+def _within_long(score: int) -> int:
+    return min(max(score, -(1 << 63)), (1 << 63) - 1)
+
+
 def _first(found: DataFrame, of: list[str], score: str, item: str, k: int) -> DataFrame:
     order = Window.partitionBy(*of).orderBy(F.desc(score), item)
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -114,19 +119,27 @@ def hard_negatives(
     least, most = window
     rows = stored(_labelled(vectors, is_anchor, scale, id_column, vector_column, label_column), "labelled-vectors")
 
-    def alike(tree: CoverTree, anchor: pd.Series) -> list[list]:
-        ((ids, scores),) = tree.best(anchor["vector"], [(-np.inf, np.inf)], tree.ids != anchor["id"], positives)
-        return [[anchor["id"], *pair] for pair in zip(ids, scores, strict=True)]
-
-    def unlike(tree: CoverTree, anchor: pd.Series) -> list[list]:
-        near = anchor["near"]
-        windows = [(-(-least * int(p["score"]) // 100), most * int(p["score"]) // 100) for p in near]
-        found = tree.best(anchor["vector"], windows, tree.labels != anchor["label"], negatives)
-        return [
-            [anchor["id"], p["id"], negative, p["score"], score]
-            for p, (ids, scores) in zip(near, found, strict=True)
-            for negative, score in zip(ids, scores, strict=True)
-        ]
+    def alike(tree: CoverTree, anchors: pd.DataFrame) -> pd.DataFrame:
+        ids, all_scores = anchors["id"].to_numpy(), np.iinfo(np.int64)
+        windows = np.tile(np.array([all_scores.min, all_scores.max]), (len(ids), 1, 1))
+        at, _, found, scores = tree.best_of_all(np.stack(anchors["vector"].to_numpy()), windows, tree.ids != ids[:, None], positives)
+        return pd.DataFrame({"anchor_id": ids[at], "positive_id": found, "score": scores})
+
+    def unlike(tree: CoverTree, anchors: pd.DataFrame) -> pd.DataFrame:
+        ids = anchors["id"].to_numpy()
+        near, scores = np.zeros((2, len(ids), positives), np.int64)
+        # Where an anchor has fewer positives, the window is empty.
+        windows = np.tile(np.array([1, 0]), (len(ids), positives, 1))
+        for i, known in enumerate(anchors["near"]):
+            for w, p in enumerate(known):
+                near[i, w], scores[i, w] = p["id"], p["score"]
+                windows[i, w] = _within_long(-(-least * int(p["score"]) // 100)), _within_long(most * int(p["score"]) // 100)
+        labels = pd.factorize(np.concatenate([tree.labels, anchors["label"].to_numpy()]))[0]
+        other = labels[: len(tree.labels)] != labels[len(tree.labels) :, None]
+        at, w, found, products = tree.best_of_all(np.stack(anchors["vector"].to_numpy()), windows, other, negatives)
+        return pd.DataFrame(
+            {"anchor_id": ids[at], "positive_id": near[at, w], "negative_id": found, "positive_score": scores[at, w], "negative_score": products}
+        )
 
     size = F.size("vector").cast("string")
     found = _searched(*_dealt(rows, F.concat_ws(":", size, "label")), alike, "anchor_id long, positive_id long, score long")

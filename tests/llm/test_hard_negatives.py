@@ -79,6 +79,30 @@ def test_tree_covers_its_points_and_opens_few_of_them():
     assert sum(scored) < 600
 
 
+def test_many_anchors_go_down_the_tree_together():
+    vectors, labels = _made_up()
+    whole = np.floor(256 * vectors).astype(np.int64)
+    tree = CoverTree.build(np.arange(len(whole)), labels, whole)
+    looked_up = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, key):
+            looked_up.append(key)
+            return np.asarray(self)[key]
+
+    tree.floats = tree.floats.view(Counted)
+    windows = np.tile(np.array([[-20_000, 90_000], [5_000, 30_000], [1, 0]]), (len(whole), 1, 1))
+    at, places, ids, scores = tree.best_of_all(whole, windows, tree.labels != labels[:, None], 3)
+    expected = []
+    for i, products in enumerate(whole @ whole.T):
+        order = np.lexsort((np.arange(len(whole)), -products))
+        for w, (least, most) in enumerate(windows[i]):
+            fit = [n for n in order if labels[n] != labels[i] and least <= products[n] <= most]
+            expected += [(i, w, n, products[n]) for n in fit[:3]]
+    assert sorted(zip(at, places, ids, scores, strict=True)) == sorted(expected)
+    assert len(looked_up) < 100
+
+
 def test_products_beyond_doubles_stay_exact():
     vectors = np.array([[1 << 30, 1], [1 << 30, 2], [1 << 30, 3]] * 10, np.int64)
     tree = CoverTree.build(np.arange(30), np.zeros(30), vectors)
