@@ -9,6 +9,7 @@ import zlib
 from importlib import resources
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from gemline.llm.licence_scan import known_digests, scan_licences
 from gemline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from gemline.llm.packing import credit, pack
 from gemline.llm.pieces import PieceCodec, decode_pieces, encode_pieces, kept_codec
+from gemline.llm.stored import use_small_batches
 from gemline.llm.tokens import WordTokenizer
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -313,3 +315,9 @@ def test_learning_languages_keeps_few_copies_of_its_table():
     finally:
         tracemalloc.stop()
     assert peak < 2.5 * len(texts) * language.FEATURES * 4
+
+
+def test_all_steps_share_one_set_of_python_workers(spark):
+    use_small_batches(spark)
+    kind = F.pandas_udf(lambda ids: pd.Series([os.environ.get("SPARK_SIMPLIFIED_TRACEBACK", "full")] * len(ids)), "string")
+    assert {row[0] for row in spark.range(4).select(kind("id")).collect()} == {"full"}
