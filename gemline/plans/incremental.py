@@ -15,8 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemline.operators.joins import small_side
 from gemline.plans.feeds import FEED_SCANS, batch_feed_lines, load_time, with_lineage
 from gemline.schemas import BATCHED_ORDERS
+from gemline.session import shared_root
 from gemline.sinks.datasets import check_append, stored_schema
 
 FILE_PARTITION = "load_file"
@@ -34,6 +36,18 @@ def _log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
+def new_files(feed_lines: DataFrame, log: DataFrame) -> DataFrame:
+    """Paths of landed feed files that are missing from the log, marked for broadcast while they are few.
+
+    A feed is a handful of very large files. Matching lines to them by a
+    shuffle would gather all lines of a file in one task.
+    """
+    shared_root(feed_lines.sparkSession)
+    landed = batch_feed_lines(feed_lines).select("file_path").distinct()
+    logged = log.select(F.col("ingest_file_name").alias("file_path"))
+    return small_side(landed.join(logged, "file_path", "left_anti").checkpoint())
+
+
 def load_new_files(feed_lines: DataFrame, dataset: str, log_path: str, loaded_at: datetime | None = None) -> DataFrame:
     """Loads feed files missing from the log; returns the whole log.
 
@@ -43,9 +57,7 @@ def load_new_files(feed_lines: DataFrame, dataset: str, log_path: str, loaded_at
     """
     spark = feed_lines.sparkSession
     when = loaded_at or load_time()
-    log = _log(spark, log_path)
-    landed = batch_feed_lines(feed_lines).select("file_path").distinct()
-    new = landed.join(log.select(F.col("ingest_file_name").alias("file_path")), "file_path", "left_anti")
+    new = new_files(feed_lines, _log(spark, log_path))
     lines = feed_lines.join(new, "file_path", "left_semi")
     rows = None
     for scan in FEED_SCANS:

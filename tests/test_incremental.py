@@ -57,3 +57,15 @@ def test_file_with_other_columns_is_refused(spark, sf_small, tmp_path):
     spark.read.parquet(dataset).withColumn("extra", F.lit(1)).write.mode("overwrite").parquet(str(tmp_path / "other"))
     with pytest.raises(SchemaMismatch):
         incremental.load_new_files(lines, str(tmp_path / "other"), str(tmp_path / "log2"))
+
+
+def test_lines_of_a_large_file_are_not_gathered_in_one_task(spark, sf_small):
+    lines = Landing(spark, sf_small).feed_lines()
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = incremental.new_files(lines, spark.createDataFrame([], incremental.LOG_SCHEMA))
+        plan = lines.join(new, "file_path", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
