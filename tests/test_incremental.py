@@ -59,8 +59,8 @@ def test_file_with_other_columns_is_refused(spark, sf_small, tmp_path):
         incremental.load_new_files(lines, str(tmp_path / "other"), str(tmp_path / "log2"))
 
 
-def test_lines_of_a_large_file_are_not_gathered_in_one_task(spark, sf_small):
-    lines = Landing(spark, sf_small).feed_lines()
+def test_lines_of_a_large_file_are_not_gathered_in_one_task(spark):
+    lines = spark.range(100).selectExpr("concat('raw/orders/batch/2017.txt/part-', id % 2) as file_path", "id as line_no", "'made up' as value")
     automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
